@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reachlens import config
 from reachlens.operators import cleaning, facts as facts_ops, metrics, profile, quality, scopes as scope_ops
-from reachlens.sources import tables
+from reachlens.sources import delivered_csv, tables
 
 
 class MonthInputs:
@@ -289,3 +289,28 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, whether its results may be published."""
     m = _inputs(spark, tables_dir)
     return quality.quality_gate(m.facts, m.contacts)
+
+
+# Delivered CSV files ------------------------------------------------------------
+
+def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every header cell of every delivered file, folded to its canonical form."""
+    return delivered_csv.header_fields(tables.read_csv_lines(spark, tables_dir))
+
+
+def resolve_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file and canonical column: the header position it is read from."""
+    mapping = delivered_csv.resolve_aliases(tables.read_csv_lines(spark, tables_dir))
+    return mapping.select("file_id", "column_name", "source_position", "missing_required")
+
+
+def ingest_portfolio_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered portfolio files with varying headers, parsed and cleaned."""
+    result = delivered_csv.conform_files(tables.read_csv_lines(spark, tables_dir), "portfolio")
+    return cleaning.clean_portfolio(result.rows, keep=("file_id", "line_no"))
+
+
+def ingest_contact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered contact-log files with varying headers, parsed and cleaned."""
+    result = delivered_csv.conform_files(tables.read_csv_lines(spark, tables_dir), "contacts")
+    return cleaning.clean_contacts(result.rows, keep=("file_id", "line_no"))

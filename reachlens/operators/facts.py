@@ -73,13 +73,13 @@ def with_dimension_indexes(facts: DataFrame, dictionary: DataFrame | None = None
     return out
 
 
-def detail_records(facts: DataFrame) -> DataFrame:
+def detail_records(facts: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """The 14-field detail record of every portfolio line, with the month.
 
     The balance is rounded half away from zero to 2 places; its band was
     taken on the unrounded value.
     """
-    indexed = with_dimension_indexes(facts)
+    indexed = with_dimension_indexes(facts, dictionary)
     return indexed.select(
         "month_id", "tax_id", "name", "person_type", "days_overdue", "aging_band",
         F.round("balance", 2).cast("decimal(24,2)").alias("balance"),

@@ -10,6 +10,8 @@ from reachlens.functions.numbers import (
     clean_balance,
     clean_days,
     coverage_pct,
+    is_day_number,
+    is_money_numeral,
     label_of,
 )
 from reachlens.functions.status import (
@@ -32,6 +34,6 @@ __all__ = [
     "MONEY", "aging_band", "balance_band", "band_upper_exclusive", "band_upper_inclusive",
     "classify_person_type", "clean_balance", "clean_days", "clean_text", "contact_status",
     "coverage_pct", "day_label", "encode_status", "fold_header", "is_digital", "is_known_status_text",
-    "is_phone", "is_weekend", "label_of", "normalize_tax_id", "parse_contact_date",
+    "is_day_number", "is_money_numeral", "is_phone", "is_weekend", "label_of", "normalize_tax_id", "parse_contact_date",
     "pick_status_text", "strip", "time_key",
 ]

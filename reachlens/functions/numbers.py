@@ -16,6 +16,13 @@ _NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _money_text(c: Column | str) -> Column:
+    """Balance text with 'R$' and spaces dropped and a comma made the decimal point."""
+    s = F.replace(F.replace(as_col(c), F.lit("R$"), F.lit("")), F.lit(" "), F.lit(""))
+    # translate maps ',' to '.' and deletes '.' in one pass.
+    return strip(F.when(s.contains(","), F.translate(s, ",.", ".")).otherwise(s))
+
+
 def clean_balance(c: Column | str) -> Column:
     """Brazilian-first money text to decimal(24,6); unreadable or null is 0.
 
@@ -23,15 +30,21 @@ def clean_balance(c: Column | str) -> Column:
     separators and the comma is the decimal point. '1,234.56' therefore
     reads as 1.23456 and '1.234.567' as 0, as the report always did.
     """
-    raw = as_col(c)
-    s = F.replace(F.replace(raw, F.lit("R$"), F.lit("")), F.lit(" "), F.lit(""))
-    # translate maps ',' to '.' and deletes '.' in one pass.
-    s = F.when(s.contains(","), F.translate(s, ",.", ".")).otherwise(s)
-    s = strip(s)
+    s = _money_text(c)
     value = F.when(s.rlike(_NUMERAL), s.try_cast(MONEY))
     return F.coalesce(value, F.lit(0).cast(MONEY))
 
 
+def is_money_numeral(c: Column | str) -> Column:
+    """True when the balance text reads as a number under the money rule (not a fallback 0)."""
+    return F.coalesce(_money_text(c).rlike(_NUMERAL), F.lit(False))
+
+
+def is_day_number(c: Column | str) -> Column:
+    """True when the days text reads as a number (not a fallback 0)."""
+    return F.coalesce(strip(as_col(c)).rlike(_NUMBER), F.lit(False))
+
+
 def clean_days(c: Column | str) -> Column:
     """Days-overdue text to int: a decimal number truncated toward zero, else 0."""
     s = strip(as_col(c))

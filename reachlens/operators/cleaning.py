@@ -40,28 +40,34 @@ def clean_portfolio(raw: DataFrame, keep=()) -> DataFrame:
 
 
 def clean_contacts(raw: DataFrame, keep=()) -> DataFrame:
-    """One cleaned row per contact line, with channel flags, date and status code.
+    """One cleaned row per contact line, with channel flags, contact date and status code.
 
-    The operator column is dropped: the report never uses it.
+    The operator column is dropped: the report never uses it. The outcome
+    text is chosen in a first projection and coded in a second, so the
+    chosen text is computed once per line rather than inlined into every
+    branch of the code mapping.
     """
-    action = R.clean_text("action")
-    digital = R.is_digital(action)
-    text = R.pick_status_text("reason", "reason_type", "situation")
-    return raw.select(
+    texts = raw.select(
         *[F.col(k) for k in keep],
         F.col("month_id"),
         R.normalize_tax_id("tax_id").alias("tax_id"),
-        action.alias("action"),
+        R.clean_text("action").alias("action"),
         R.clean_text("date_text").alias("date_text"),
         R.clean_text("time_text").alias("time_text"),
         R.clean_text("reason").alias("reason"),
         R.clean_text("reason_type").alias("reason_type"),
         R.strip("situation").alias("situation"),
         R.clean_text("agency", default=config.DEFAULT_AGENCY).alias("agency"),
+    )
+    chosen = texts.withColumn("status_text", R.pick_status_text("reason", "reason_type", "situation"))
+    digital = R.is_digital("action")
+    return chosen.select(
+        *[F.col(k) for k in keep],
+        "month_id", "tax_id", "action", "date_text", "time_text", "reason", "reason_type", "situation", "agency",
         digital.alias("is_digital"),
-        R.is_phone(action).alias("is_phone"),
+        R.is_phone("action").alias("is_phone"),
         R.parse_contact_date("date_text").alias("contact_date"),
-        R.contact_status(text, digital).alias("status_code"),
+        R.contact_status("status_text", digital).alias("status_code"),
     )
 
 

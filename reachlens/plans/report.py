@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens import config
-from reachlens.operators import cleaning, facts as facts_ops, metrics, profile, quality, scopes as scope_ops
+from reachlens.operators import approx, cleaning, diagnostics, facts as facts_ops, metrics, profile, quality
+from reachlens.operators import scopes as scope_ops
 from reachlens.sources import delivered_csv, tables
 
 
@@ -314,3 +315,80 @@ def ingest_contact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered contact-log files with varying headers, parsed and cleaned."""
     result = delivered_csv.conform_files(tables.read_csv_lines(spark, tables_dir), "contacts")
     return cleaning.clean_contacts(result.rows, keep=("file_id", "line_no"))
+
+
+# Data-quality diagnostics -------------------------------------------------------
+
+def validate_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Portfolio lines per month and cleaning fallback; affected lines go to a quarantine table."""
+    from reachlens.session import new_work_dir
+    flagged = diagnostics.portfolio_issue_flags(tables.read_portfolio(spark, tables_dir))
+    quarantine = diagnostics.write_quarantine(flagged, new_work_dir(spark, "portfolio-quarantine"))
+    return diagnostics.issue_counts(quarantine)
+
+
+def validate_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact lines per month and issue; affected lines go to a quarantine table."""
+    from reachlens.session import new_work_dir
+    m = _inputs(spark, tables_dir)
+    flagged = diagnostics.contact_issue_flags(m.contacts_raw, m.portfolio)
+    quarantine = diagnostics.write_quarantine(flagged, new_work_dir(spark, "contact-quarantine"))
+    return diagnostics.issue_counts(quarantine)
+
+
+def orphan_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debtors contacted in a month without a portfolio line that month."""
+    m = _inputs(spark, tables_dir)
+    return diagnostics.orphan_contacts(m.contacts, m.portfolio)
+
+
+def repeated_portfolio_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debtor ids with more than one portfolio line in a month."""
+    return diagnostics.repeated_portfolio_ids(tables.read_portfolio(spark, tables_dir))
+
+
+def duplicate_contact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly repeated raw contact lines per month."""
+    return diagnostics.duplicate_contact_rows(tables.read_contacts(spark, tables_dir))
+
+
+def late_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact lines dated outside their export month."""
+    return diagnostics.late_contacts(_inputs(spark, tables_dir).contacts)
+
+
+def portfolio_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debtor ids entering, staying in and leaving the portfolio month over month."""
+    return diagnostics.portfolio_movement(_inputs(spark, tables_dir).portfolio)
+
+
+def account_contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per debtor id: months in the portfolio, months contacted and contacts over the history."""
+    m = _inputs(spark, tables_dir)
+    return diagnostics.account_contact_history(m.portfolio, m.contacts)
+
+
+def cross_agency_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact lines made by an agency other than the account's holder."""
+    m = _inputs(spark, tables_dir)
+    return diagnostics.cross_agency_contacts(m.portfolio, m.contacts)
+
+
+# Approximate aggregates -------------------------------------------------------------
+
+def approx_contacted_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct contacted debtors per month, scope and day."""
+    m = _inputs(spark, tables_dir)
+    return approx.contacted_ids_per_day(m.contacts, m.scopes)
+
+
+def approx_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate balance quartiles and 90th percentile per month and aging band."""
+    from reachlens import functions as R
+    p = _inputs(spark, tables_dir).portfolio
+    return approx.balance_quantiles(p.withColumn("aging_band", R.aging_band("days_overdue")))
+
+
+def approx_top_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent cleaned reasons per month."""
+    return approx.top_reasons(_inputs(spark, tables_dir).contacts)

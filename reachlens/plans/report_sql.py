@@ -109,10 +109,11 @@ cc0 AS (
     contains(lower(coalesce(action, '')), 'digital') AS is_digital,
     contains(lower(coalesce(action, '')), 'tel') OR contains(lower(coalesce(action, '')), 'contato') AS is_phone,
     {date_sql('date_text')} AS contact_date,
-    {encode_sql(status_text_sql('reason', 'reason_type', 'situation'))} AS code0
+    {encode_sql(status_text_sql('reason', 'reason_type', 'situation'))} AS code0,
+    tax_id IS NULL OR {strip_sql('tax_id')} = '' AS raw_missing
   FROM contact_rows),
 cc AS (
-  SELECT * EXCLUDE (code0), CASE WHEN is_digital AND code0 = '-' THEN 'SM' ELSE code0 END AS status_code,
+  SELECT * EXCLUDE (code0, raw_missing), raw_missing, CASE WHEN is_digital AND code0 = '-' THEN 'SM' ELSE code0 END AS status_code,
     CASE WHEN regexp_matches(time_text, '^[0-9]:') THEN '0' || time_text ELSE time_text END AS time_key
   FROM cc0)"""
 
@@ -158,7 +159,7 @@ _ALL = (CLEAN_PORTFOLIO_CTE, CLEAN_CONTACTS_CTE, PROFILE_CTE, FACTS_CTE, SCOPES_
 
 CLEAN_PORTFOLIO_SQL = _with(CLEAN_PORTFOLIO_CTE) + "SELECT * FROM cp"
 
-CLEAN_CONTACTS_SQL = _with(CLEAN_CONTACTS_CTE) + "SELECT * EXCLUDE (time_key) FROM cc"
+CLEAN_CONTACTS_SQL = _with(CLEAN_CONTACTS_CTE) + "SELECT * EXCLUDE (time_key, raw_missing) FROM cc"
 
 NORMALIZE_TAX_IDS_SQL = f"""
 SELECT raw, {tax_id_sql('raw')} AS tax_id, count(*) AS lines FROM (
@@ -377,3 +378,92 @@ j AS (SELECT months.month_id, coalesce(m.accounts, 0) AS accounts, coalesce(m.co
 SELECT month_id, accounts, contacted, {_pct('contacted', 'accounts', 'NULL')} AS coverage_pct,
   CASE WHEN accounts = 0 THEN 'error' WHEN 2 * contacted < accounts THEN 'warning' ELSE 'pass' END AS verdict
 FROM j"""
+
+ORPHAN_CONTACTS_SQL = _with(CLEAN_PORTFOLIO_CTE, CLEAN_CONTACTS_CTE) + """
+SELECT month_id, tax_id, count(*) AS contact_lines, count(contact_date) AS dated_lines FROM cc
+WHERE NOT EXISTS (SELECT 1 FROM cp WHERE cp.month_id = cc.month_id AND cp.tax_id = cc.tax_id)
+GROUP BY ALL"""
+
+REPEATED_PORTFOLIO_IDS_SQL = f"""
+WITH r AS (SELECT *, {tax_id_sql('tax_id')} AS norm_id FROM portfolio_rows)
+SELECT month_id, norm_id AS tax_id, count(*) AS lines,
+  count(DISTINCT (tax_id, name, person_type, product_group, days_overdue, balance, state, city, agency)) AS distinct_lines
+FROM r GROUP BY month_id, norm_id HAVING count(*) >= 2"""
+
+DUPLICATE_CONTACT_ROWS_SQL = """
+WITH d AS (SELECT month_id, count(*) AS n FROM contact_rows GROUP BY ALL)
+SELECT month_id, CAST(sum(n) AS BIGINT) AS lines, count(*) AS distinct_lines, CAST(sum(n) - count(*) AS BIGINT) AS repeated_lines
+FROM (SELECT month_id, count(*) AS n FROM contact_rows
+      GROUP BY month_id, tax_id, action, date_text, time_text, reason, reason_type, situation, agency, operator)
+GROUP BY month_id"""
+
+LATE_CONTACTS_SQL = _with(CLEAN_CONTACTS_CTE) + """
+SELECT month_id, strftime(contact_date, '%Y-%m') AS date_month, count(*) AS lines, min(contact_date) AS earliest,
+  max(contact_date) AS latest
+FROM cc WHERE contact_date IS NOT NULL AND strftime(contact_date, '%Y-%m') <> month_id GROUP BY ALL"""
+
+PORTFOLIO_MOVEMENT_SQL = _with(CLEAN_PORTFOLIO_CTE) + """
+, ids AS (SELECT DISTINCT month_id, tax_id FROM cp),
+months AS (SELECT month_id, row_number() OVER (ORDER BY month_id) AS rk FROM (SELECT DISTINCT month_id FROM ids)),
+r AS (SELECT ids.*, rk FROM ids JOIN months USING (month_id)),
+acc AS (SELECT month_id, rk, count(*) AS accounts FROM r GROUP BY ALL),
+st AS (SELECT a.rk, count(*) AS stayed FROM r a JOIN r b ON a.tax_id = b.tax_id AND b.rk = a.rk - 1 GROUP BY ALL)
+SELECT acc.month_id, acc.accounts, acc.accounts - coalesce(st.stayed, 0) AS entered, coalesce(st.stayed, 0) AS stayed,
+  coalesce(p.accounts, 0) - coalesce(st.stayed, 0) AS left_count
+FROM acc LEFT JOIN st USING (rk) LEFT JOIN acc p ON p.rk = acc.rk - 1"""
+
+ACCOUNT_CONTACT_HISTORY_SQL = _with(CLEAN_PORTFOLIO_CTE, CLEAN_CONTACTS_CTE) + """
+, present AS (SELECT DISTINCT month_id, tax_id FROM cp),
+per_month AS (SELECT month_id, tax_id, count(*) AS lines FROM cc GROUP BY ALL)
+SELECT p.tax_id, CAST(count(*) AS INTEGER) AS months_present, CAST(count(m.lines) AS INTEGER) AS months_contacted,
+  CAST(coalesce(sum(m.lines), 0) AS BIGINT) AS total_contacts, min(p.month_id) AS first_month, max(p.month_id) AS last_month
+FROM present p LEFT JOIN per_month m USING (month_id, tax_id) GROUP BY p.tax_id"""
+
+CROSS_AGENCY_CONTACTS_SQL = _with(CLEAN_PORTFOLIO_CTE, CLEAN_CONTACTS_CTE) + """
+, holders AS (SELECT DISTINCT month_id, tax_id, agency AS holder_agency FROM cp)
+SELECT c.month_id, h.holder_agency, c.agency AS contact_agency, count(*) AS lines
+FROM cc c JOIN holders h USING (month_id, tax_id) WHERE h.holder_agency <> c.agency GROUP BY ALL"""
+
+_PORTFOLIO_ISSUES = f"""
+flags AS (
+  SELECT month_id, [
+    CASE WHEN tax_id IS NULL OR {strip_sql('tax_id')} = '' THEN 'missing_tax_id' END,
+    CASE WHEN coalesce(balance, '') <> '' AND NOT coalesce(regexp_full_match(
+      {strip_sql("(CASE WHEN contains(replace(replace(balance, 'R$', ''), ' ', ''), ',') THEN replace(replace(replace(replace(balance, 'R$', ''), ' ', ''), '.', ''), ',', '.') ELSE replace(replace(balance, 'R$', ''), ' ', '') END)")},
+      '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'), false) THEN 'bad_balance' END,
+    CASE WHEN coalesce(balance, '') = '' THEN 'null_balance' END,
+    CASE WHEN coalesce(days_overdue, '') <> '' AND NOT coalesce(regexp_full_match({strip_sql('days_overdue')},
+      '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'), false) THEN 'bad_days' END,
+    CASE WHEN coalesce(days_overdue, '') = '' THEN 'null_days' END,
+    CASE WHEN agency IS NOT NULL AND {strip_sql('agency')} = '' THEN 'blank_agency' END,
+    CASE WHEN agency IS NULL THEN 'default_agency' END] AS issues
+  FROM portfolio_rows)"""
+
+VALIDATE_PORTFOLIO_SQL = _with(_PORTFOLIO_ISSUES) + """
+SELECT month_id, issue, count(*) AS lines FROM (SELECT month_id, unnest(issues) AS issue FROM flags)
+WHERE issue IS NOT NULL GROUP BY ALL"""
+
+VALIDATE_CONTACTS_SQL = _with(CLEAN_PORTFOLIO_CTE, CLEAN_CONTACTS_CTE) + """
+,
+ids AS (SELECT DISTINCT month_id, tax_id FROM cp),
+joined AS (SELECT c.*, i.tax_id IS NOT NULL AS has_account FROM cc c LEFT JOIN ids i USING (month_id, tax_id)),
+flags AS (SELECT month_id, [
+    CASE WHEN contact_date IS NULL THEN 'undated' END,
+    CASE WHEN NOT is_digital AND NOT is_phone THEN 'no_channel' END,
+    CASE WHEN raw_missing THEN 'missing_tax_id' END,
+    CASE WHEN NOT has_account THEN 'no_account' END,
+    CASE WHEN status_code = '-' THEN 'no_status' END] AS issues FROM joined)
+SELECT month_id, issue, count(*) AS lines FROM (SELECT month_id, unnest(issues) AS issue FROM flags)
+WHERE issue IS NOT NULL GROUP BY ALL"""
+
+APPROX_TOP_REASONS_SQL = _with(CLEAN_CONTACTS_CTE) + """
+, counts AS (SELECT month_id, reason AS name, count(*) AS value FROM cc GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY month_id ORDER BY value DESC, name) AS INTEGER) AS rank
+  FROM counts)
+SELECT month_id, rank, name, value FROM ranked WHERE rank <= 10"""
+
+SCAN_CATALOG_SQL = "SELECT month_id, label, periodo, position FROM catalog_months"
+
+NEW_MONTHS_SQL = """
+SELECT month_id, min(request_id) AS first_request_id FROM run_requests
+WHERE month_id <> '' AND month_id NOT IN (SELECT month_id FROM catalog_months) GROUP BY month_id"""

@@ -46,6 +46,16 @@ PAIRS = [
     ("own_agency_coverage", "OWN_AGENCY_COVERAGE_SQL"),
     ("catalog_coverage", "CATALOG_COVERAGE_SQL"),
     ("quality_gate", "QUALITY_GATE_SQL"),
+    ("orphan_contacts", "ORPHAN_CONTACTS_SQL"),
+    ("repeated_portfolio_ids", "REPEATED_PORTFOLIO_IDS_SQL"),
+    ("duplicate_contact_rows", "DUPLICATE_CONTACT_ROWS_SQL"),
+    ("late_contacts", "LATE_CONTACTS_SQL"),
+    ("portfolio_movement", "PORTFOLIO_MOVEMENT_SQL"),
+    ("account_contact_history", "ACCOUNT_CONTACT_HISTORY_SQL"),
+    ("cross_agency_contacts", "CROSS_AGENCY_CONTACTS_SQL"),
+    ("validate_portfolio", "VALIDATE_PORTFOLIO_SQL"),
+    ("validate_contacts", "VALIDATE_CONTACTS_SQL"),
+    ("approx_top_reasons", "APPROX_TOP_REASONS_SQL"),
 ]
 
 

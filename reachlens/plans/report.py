@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reachlens import config
 from reachlens.operators import approx, cleaning, diagnostics, facts as facts_ops, metrics, profile, quality
 from reachlens.operators import scopes as scope_ops
+from reachlens.session import materialize
 from reachlens.sources import delivered_csv, tables
 
 
@@ -28,6 +29,7 @@ class MonthInputs:
         self.contacts = cleaning.clean_contacts(contacts_raw)
         self._facts = None
         self._scopes = None
+        self._cubes = {}
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "MonthInputs":
@@ -41,12 +43,25 @@ class MonthInputs:
 
     @property
     def scopes(self) -> DataFrame:
+        """Report scopes, written once to the checkpoint folder.
+
+        A job refers to the scopes many times (roll-ups, dense grids, final
+        joins); the table is tiny (months x agencies), so it is materialized
+        once instead of rescanning the portfolio at every reference.
+        """
         if self._scopes is None:
-            self._scopes = scope_ops.report_scopes(self.portfolio)
+            self._scopes = materialize(scope_ops.report_scopes(self.portfolio), "scopes")
         return self._scopes
 
     def cube(self, cap: int = config.FREQUENCY_CAP) -> DataFrame:
-        return metrics.scoped_cube(self.facts, self.scopes, cap)
+        """The scoped account cube, written once per cap to the checkpoint folder.
+
+        Bounded by months x scopes x 9 x 8 x (cap + 1) x 2 rows whatever the
+        number of accounts; every account chart of a job reads it.
+        """
+        if cap not in self._cubes:
+            self._cubes[cap] = materialize(metrics.scoped_cube(self.facts, self.scopes, cap), "cube")
+        return self._cubes[cap]
 
 
 def _inputs(spark, tables_dir) -> MonthInputs:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,6 +26,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/reachlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used for small intermediates that one job refers to many times: the plan
+    runs once, later references read the files, and the lineage is cut, so a
+    lost executor re-reads files instead of recomputing from the raw scan.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def recommended_conf(shuffle_partitions: int = 200) -> dict:
     """Settings the report jobs are tuned for.
 

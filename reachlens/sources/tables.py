@@ -25,16 +25,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    An agency export often arrives as one large file with one row group,
+    which Spark reads as a single task; every per-line cleaning rule would
+    then run on one core. Such a scan is redistributed round-robin to the
+    default parallelism before any work. A scan that already has enough
+    splits (any real history of exports) is returned untouched, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "portfolio_rows")
+    return spread_narrow_scan(read_table(spark, tables_dir, "portfolio_rows"))
 
 
 def read_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "contact_rows")
+    return spread_narrow_scan(read_table(spark, tables_dir, "contact_rows"))
 
 
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "csv_lines")
+    return spread_narrow_scan(read_table(spark, tables_dir, "csv_lines"))
 
 
 def read_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ double-counts lines. Readers take the newest row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,10 +28,25 @@ VOLUME_KEYS = ["month_id", "agency", "contact_date"]
 PROFILE_KEYS = ["month_id", "tax_id", "status_code"]
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isFile()
+
+
 def contact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw contact lines read as a stream of Parquet files under ``path`` (a folder or a file)."""
+    """Raw contact lines read as a stream of Parquet files under ``path`` (a folder or a file).
+
+    New files dropped into the folder are picked up by later micro-batches;
+    ``max_files_per_trigger`` bounds the size of one batch.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
+    if _is_file(spark, path):
+        # The file source lists a folder or a glob; a one-character class
+        # turns a single file into a glob that matches exactly that file.
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        path = f"{folder}/[{name[0]}]{name[1:]}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -63,9 +78,14 @@ def start_contact_profile(raw_stream: DataFrame, changelog: str, checkpoint: str
 
 
 def latest(changelog: DataFrame, keys) -> DataFrame:
-    """The newest row of every key in a changelog written by micro-batches."""
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return changelog.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
+    """The newest row of every key in a changelog written by micro-batches.
+
+    A grouped ``max_by`` on the batch id, combined map-side, so no sort of the
+    changelog is needed.
+    """
+    values = [c for c in changelog.columns if c not in keys and c != "batch_id"]
+    newest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def volume_from_changelog(changelog: DataFrame, scopes: DataFrame) -> DataFrame:

@@ -29,9 +29,13 @@ PROFILE_KEYS = ["month_id", "tax_id", "status_code"]
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one existing file (not a folder or a glob)."""
+    if any(ch in path for ch in "*?[{"):
+        return False
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isFile()
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
 def contact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -407,3 +407,27 @@ def approx_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent cleaned reasons per month."""
     return approx.top_reasons(_inputs(spark, tables_dir).contacts)
+
+
+# Summary document ------------------------------------------------------------------
+
+def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary JSON document of every valid run request whose month has data.
+
+    A request is valid when its month id, label and period are filled. The
+    month's inputs are its exported lines, or its delivered CSV files when it
+    has no exported lines; the document is the one the publishing run writes.
+    """
+    from reachlens.plans import publish, summary as summary_ops
+    p_raw, c_raw = publish.raw_month_inputs(spark, tables_dir)
+    m = MonthInputs(p_raw, c_raw)
+    dictionary = facts_ops.dimension_dictionary(m.portfolio)
+    blocks = summary_ops.metrics_blocks(m.cube(), m.scopes, metrics.daily_volume(m.contacts, m.scopes),
+                                        metrics.phone_reasons(m.contacts, m.scopes))
+    documents = summary_ops.month_documents(blocks, dictionary)
+    requests = tables.read_requests(spark, tables_dir).where(
+        (F.col("month_id") != "") & (F.col("mes_label") != "") & (F.col("mes_periodo") != ""))
+    out = summary_ops.summary_json(documents, requests.select("request_id", "month_id", "mes_label",
+                                                               "mes_periodo", "as_of"))
+    return out.select("request_id", "month_id", "summary")
+

@@ -89,7 +89,7 @@ def detail_records(facts: DataFrame, dictionary: DataFrame | None = None) -> Dat
 
 
 def filter_detail(facts: DataFrame, aging_bands=None, balance_bands=None, person_types=None, states=None,
-                  product_groups=None, contact_range=None) -> DataFrame:
+                  product_groups=None, contact_range=None, dictionary: DataFrame | None = None) -> DataFrame:
     """Detail lines passing every given filter; values of one filter are alternatives.
 
     ``states`` and ``product_groups`` are values as shown (cleaned text);
@@ -110,7 +110,7 @@ def filter_detail(facts: DataFrame, aging_bands=None, balance_bands=None, person
     if contact_range is not None:
         cond = cond & F.col("contact_count").between(*contact_range)
     # Indexes come from the whole month, so they are attached before filtering.
-    indexed = with_dimension_indexes(facts)
+    indexed = with_dimension_indexes(facts, dictionary)
     return indexed.where(cond).select("month_id", "tax_id", "aging_band", "balance_band", "person_type",
                                       "state_idx", "group_idx", "contact_count")
 

@@ -28,6 +28,7 @@ class MonthInputs:
         self.portfolio = cleaning.clean_portfolio(portfolio_raw)
         self.contacts = cleaning.clean_contacts(contacts_raw)
         self._facts = None
+        self._dictionary = None
         self._scopes = None
         self._cubes = {}
 
@@ -41,16 +42,28 @@ class MonthInputs:
             self._facts = facts_ops.account_facts(self.portfolio, self.contacts)
         return self._facts
 
+    @property
+    def dictionary(self) -> DataFrame:
+        """Dimension dictionaries of the portfolio, written once to the checkpoint folder.
+
+        Months x distinct product groups, states and agencies: small, and
+        needed by the detail export, the scopes and the summary, so the
+        portfolio is scanned for it once per job.
+        """
+        if self._dictionary is None:
+            self._dictionary = materialize(facts_ops.dimension_dictionary(self.portfolio), "dictionary")
+        return self._dictionary
+
     @property
     def scopes(self) -> DataFrame:
         """Report scopes, written once to the checkpoint folder.
 
         A job refers to the scopes many times (roll-ups, dense grids, final
-        joins); the table is tiny (months x agencies), so it is materialized
-        once instead of rescanning the portfolio at every reference.
+        joins); the table is tiny (months x agencies) and derived from the
+        dictionary, so the portfolio is not rescanned at every reference.
         """
         if self._scopes is None:
-            self._scopes = materialize(scope_ops.report_scopes(self.portfolio), "scopes")
+            self._scopes = materialize(scope_ops.report_scopes(self.portfolio, self.dictionary), "scopes")
         return self._scopes
 
     def cube(self, cap: int = config.FREQUENCY_CAP) -> DataFrame:
@@ -170,7 +183,8 @@ def dimension_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 14-field detail record of every portfolio line."""
-    return facts_ops.detail_records(_inputs(spark, tables_dir).facts)
+    m = _inputs(spark, tables_dir)
+    return facts_ops.detail_records(m.facts, m.dictionary)
 
 
 # Detail filters used by the report page: old, large, uncontacted personal debts.
@@ -179,7 +193,8 @@ DETAIL_FILTER = dict(aging_bands=[6, 7, 8], balance_bands=[4, 5, 6, 7], person_t
 
 def filter_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail records of old, large, uncontacted personal debts."""
-    return facts_ops.filter_detail(_inputs(spark, tables_dir).facts, **DETAIL_FILTER)
+    m = _inputs(spark, tables_dir)
+    return facts_ops.filter_detail(m.facts, dictionary=m.dictionary, **DETAIL_FILTER)
 
 
 # Scoped metrics ---------------------------------------------------------------
@@ -421,10 +436,9 @@ def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from reachlens.plans import publish, summary as summary_ops
     p_raw, c_raw = publish.raw_month_inputs(spark, tables_dir)
     m = MonthInputs(p_raw, c_raw)
-    dictionary = facts_ops.dimension_dictionary(m.portfolio)
     blocks = summary_ops.metrics_blocks(m.cube(), m.scopes, metrics.daily_volume(m.contacts, m.scopes),
                                         metrics.phone_reasons(m.contacts, m.scopes))
-    documents = summary_ops.month_documents(blocks, dictionary)
+    documents = summary_ops.month_documents(blocks, m.dictionary)
     requests = tables.read_requests(spark, tables_dir).where(
         (F.col("month_id") != "") & (F.col("mes_label") != "") & (F.col("mes_periodo") != ""))
     out = summary_ops.summary_json(documents, requests.select("request_id", "month_id", "mes_label",

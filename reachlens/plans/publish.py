@@ -224,8 +224,10 @@ class Refresh:
         p_raw, c_raw = raw_month_inputs(spark, self.tables_dir, self.use_delivered_files)
         p_raw = p_raw.where(F.col("month_id").isin(*months))
         c_raw = c_raw.where(F.col("month_id").isin(*months))
-        contacts = staged(cleaning.clean_contacts(c_raw), "contacts")
-        facts = staged(facts_ops.account_facts(cleaning.clean_portfolio(p_raw), contacts), "facts")
+        # Contacts and facts are only aggregated later, never read by month, so
+        # they are staged unpartitioned (no per-task sort by month on write).
+        contacts = staged(cleaning.clean_contacts(c_raw), "contacts", by_month=False)
+        facts = staged(facts_ops.account_facts(cleaning.clean_portfolio(p_raw), contacts), "facts", by_month=False)
         dictionary = staged(facts_ops.dimension_dictionary(facts), "dictionary", by_month=False)
         scopes = staged(report_scopes(facts, dictionary), "scopes", by_month=False)
         detail = staged(facts_ops.detail_records(facts, dictionary), "detail")

@@ -42,7 +42,10 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict:
     """Settings the report jobs are tuned for.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed
-    ones and turns joins against small measured sides into broadcasts.
+    ones and turns joins against small measured sides into broadcasts. The
+    contact streams keep per-debtor state without a watermark (late lines
+    always count), so state lives in RocksDB on local disk rather than in
+    executor memory.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
@@ -51,4 +54,6 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict:
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

@@ -64,6 +64,13 @@ class Classifier:
         return _sigmoid(_sums(self.weights[features], first) + self.bias)
 
 
+def _features_by_piece(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """As word_features, in the memory that a piece of the texts needs."""
+    found = [word_features(texts[a:b]) for a, b in pieces(texts)]
+    counts = np.concatenate([np.diff(first) for _, first in found])
+    return np.concatenate([features.astype(np.int32) for features, _ in found]), np.concatenate(([0], np.cumsum(counts)))
+
+
 def _standard_errors_apart(features: np.ndarray, split: int, toxic: int, others: int) -> np.ndarray:
     """How far each feature's share of the toxic texts (those before ``split``) lies from its share of the others."""
     ours = np.bincount(features[:split], minlength=1 << FEATURE_BITS)
@@ -73,7 +80,7 @@ def _standard_errors_apart(features: np.ndarray, split: int, toxic: int, others:
 
 
 def train(toxic: list[bytes], unlabelled: list[bytes], prior: float, rounds: int = 200, rate: float = 0.05,
-          shrink: float = 1e-3, apart: float = 4.0) -> Classifier:
+          shrink: float = 2e-3, apart: float = 4.0) -> Classifier:
     """Fit the classifier by Adam on the non-negative positive-unlabelled logistic risk.
 
     ``prior`` is the toxic share of unlabelled text. ``shrink`` pulls each weight towards zero by a fixed amount,
@@ -86,7 +93,7 @@ def train(toxic: list[bytes], unlabelled: list[bytes], prior: float, rounds: int
     bias = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return Classifier(weights.astype(np.float32), bias)
-    features, first = word_features(toxic + unlabelled)
+    features, first = _features_by_piece(toxic + unlabelled)
     telling = _standard_errors_apart(features, int(first[len(toxic)]), len(toxic), len(unlabelled)) >= apart
     first = np.concatenate(([0], np.cumsum(telling[features])))[first]
     used, features = np.unique(features[telling[features]], return_inverse=True)
@@ -121,8 +128,8 @@ def _sample(rows: DataFrame, limit: int) -> list[bytes]:
     return [(r.text or "").encode() for r in rows.select("text").limit(limit).collect()]
 
 
-def train_on_sample(docs: DataFrame, toxic_ids: DataFrame, prior: float, toxic_limit: int = 3_000,
-                    unlabelled_limit: int = 9_000) -> Classifier:
+def train_on_sample(docs: DataFrame, toxic_ids: DataFrame, prior: float, toxic_limit: int = 2_000,
+                    unlabelled_limit: int = 6_000) -> Classifier:
     """Train on at most ``toxic_limit`` confirmed toxic texts and ``unlabelled_limit`` others of ``docs``.
 
     ``toxic_ids`` has the doc_id of each confirmed toxic text.

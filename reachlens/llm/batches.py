@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 # Text handled at once, in bytes. Array code needs about forty times this much memory.
-PIECE_BYTES = 1_000_000
+PIECE_BYTES = 300_000
+# Rows sent to Python at once. Texts are long rows: Spark's default of 10,000 can make a batch of hundreds of megabytes.
+BATCH_ROWS = 500
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """``rows.mapInArrow`` with batches of BATCH_ROWS rows at most.
+
+    Spark reads the size from the session when the plan runs, so a larger setting is lowered for the session.
+    """
+    conf = rows.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    return rows.mapInArrow(function, schema)
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from reachlens.llm.batches import pieces
+from reachlens.llm.batches import map_texts, pieces
 
 # White space as Unicode defines it (str.isspace also counts the separators 1C to 1F).
 _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -33,7 +33,7 @@ LETTER, NUMBER, OTHER, APOSTROPHE, SPACE, ENDING, OPENING, BLANK, BREAK, END = r
 # States: what the current pre-token is so far.
 IN_SPACES, AFTER_BLANK, CLOSED, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AT_APOSTROPHE, IN_ENDING = range(8)
 _STATES, _CLASSES = 8, 10
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 300_000
 
 
 def _automaton() -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +210,7 @@ def encode_column(docs: DataFrame, rank_file: bytes, text: str = "text", keep: l
                     [*columns, pa.array(ids, pa.binary()), pa.array(ends, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())],
                     [*[f.name for f in kept], *new])
 
-    return source.mapInArrow(encode, T.StructType([*kept, *[T.StructField(k, t) for k, t in new.items()]]))
+    return map_texts(source, encode, T.StructType([*kept, *[T.StructField(k, t) for k, t in new.items()]]))
 
 
 def decode_column(encoded: DataFrame, rank_file: bytes, ids: str = "token_ids") -> DataFrame:
@@ -224,5 +224,5 @@ def decode_column(encoded: DataFrame, rank_file: bytes, ids: str = "token_ids")
             texts = [vocab.decode(x or b"") for x in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*[f.name for f in kept], "decoded"])
 
-    return encoded.select(*[encoded[f"`{f.name}`"] for f in kept]).mapInArrow(
-        decode, T.StructType([*kept, T.StructField("decoded", T.BinaryType())]))
+    return map_texts(
+        encoded.select(*[encoded[f"`{f.name}`"] for f in kept]), decode, T.StructType([*kept, T.StructField("decoded", T.BinaryType())]))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reachlens.llm.batches import pieces, text_bytes
+from reachlens.llm.batches import map_texts, pieces, text_bytes
 from reachlens.llm.words import PLAIN_WORD_BYTES, Words
 
 ROW_WORDS = 5
@@ -160,7 +160,7 @@ def _corpus_counts(docs: DataFrame, block: Block) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["row", "n"])
 
     counts = np.zeros(len(block.rows), np.int64)
-    for row in docs.select("text").mapInArrow(count, "row long, n long").groupBy("row").agg(F.sum("n").alias("n")).toLocalIterator():
+    for row in map_texts(docs.select("text"), count, "row long, n long").groupBy("row").agg(F.sum("n").alias("n")).toLocalIterator():
         counts[row["row"]] = row["n"]
     return counts
 
@@ -200,7 +200,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
                     [batch.column(0).take(pa.array(text, pa.int64())), pa.array([block.ids[i] for i in item], kind), pa.array(score, pa.float64()),
                      pa.array(start, pa.int64()), pa.array(stop, pa.int64())], schema.names)
 
-        out = out.unionByName(docs.select("doc_id", "text").mapInArrow(find, schema))
+        out = out.unionByName(map_texts(docs.select("doc_id", "text"), find, schema))
     return out
 
 
@@ -217,5 +217,5 @@ def drop_leaked(docs: DataFrame, items: DataFrame, similarity: float = SIMILARIT
                     clean[[a + found[0] for found in find_in(texts[a:b], block, similarity)]] = False
                 yield batch.filter(pa.array(clean))
 
-        out = out.mapInArrow(keep, docs.schema)
+        out = map_texts(out, keep, docs.schema)
     return out

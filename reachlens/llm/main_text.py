@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reachlens.llm.batches import pieces
+from reachlens.llm.batches import map_texts, pieces
 from reachlens.llm.dom import Page, parse
 from reachlens.llm.page_samples import Sampler
 
@@ -199,4 +199,4 @@ def extract_main_text(pages: DataFrame, extractor: Extractor | None = None, sour
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     wanted = pages.select("page_id", "url", F.col(source).alias("source"))
-    return wanted.mapInArrow(extract, T.StructType([wanted.schema["page_id"], wanted.schema["url"], T.StructField("text", T.StringType())]))
+    return map_texts(wanted, extract, T.StructType([wanted.schema["page_id"], wanted.schema["url"], T.StructField("text", T.StringType())]))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachlens.llm import tagger
-from reachlens.llm.batches import pieces
+from reachlens.llm.batches import map_texts, pieces
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 96, 48
@@ -223,7 +223,7 @@ def find_personal_data(docs: DataFrame, model: tagger.Tagger | None = None) -> D
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], ["doc_id", "spans"])
 
     source = docs.select("doc_id", "text")
-    return source.mapInArrow(find, T.StructType([source.schema["doc_id"], T.StructField("spans", T.ArrayType(span))]))
+    return map_texts(source, find, T.StructType([source.schema["doc_id"], T.StructField("spans", T.ArrayType(span))]))
 
 
 def joined_spans(spans: str, base_only: bool = False) -> F.Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reachlens.llm.batches import text_bytes
+from reachlens.llm.batches import map_texts, text_bytes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOLS = b"#*$%&|<>"
@@ -68,7 +68,7 @@ def count_documents(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *[pa.array(c) for c in rows.T]], [*keep, *COUNTS])
 
     source = docs.select(*keep, "text")
-    return source.mapInArrow(count, T.StructType([*[source.schema[k] for k in keep], *[T.StructField(c, T.LongType()) for c in COUNTS]]))
+    return map_texts(source, count, T.StructType([*[source.schema[k] for k in keep], *[T.StructField(c, T.LongType()) for c in COUNTS]]))
 
 
 def chance_of_so_few(rejected: int, n: int, share: float) -> float:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reachlens.llm.batches import pieces, text_bytes
+from reachlens.llm.batches import map_texts, pieces, text_bytes
 from reachlens.llm.words import Words, row_hashes
 from reachlens.session import materialize
 
@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                                                   pa.array(place.astype(np.int32))], ["hash", "doc_id", "place"])
 
     source = docs.select("doc_id", "text")
-    return source.mapInArrow(of, T.StructType([T.StructField("hash", T.LongType()), source.schema["doc_id"], T.StructField("place", T.IntegerType())]))
+    return map_texts(source, of, T.StructType([T.StructField("hash", T.LongType()), source.schema["doc_id"], T.StructField("place", T.IntegerType())]))
 
 
 def repeated_runs(prints: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(ids).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
                                                   pa.array(befores, pa.bool_()), pa.array(found, pa.binary())], ["source", "at", "before", "near"])
 
-    return joined.mapInArrow(cut, T.StructType([T.StructField("source", docs.schema["doc_id"].dataType), T.StructField("at", T.IntegerType()),
+    return map_texts(joined, cut, T.StructType([T.StructField("source", docs.schema["doc_id"].dataType), T.StructField("at", T.IntegerType()),
                                                 T.StructField("before", T.BooleanType()), T.StructField("near", T.BinaryType())]))
 
 
@@ -168,5 +168,5 @@ def drop_repeated_runs(docs: DataFrame) -> DataFrame:
             columns[at] = texts
             yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(list(batch.schema)[:last - 1]))
 
-    cleaned = known.join(found, known["doc_id"] == found["__doc_id"], "left").mapInArrow(cut, docs.schema)
+    cleaned = map_texts(known.join(found, known["doc_id"] == found["__doc_id"], "left"), cut, docs.schema)
     return cleaned.unionByName(docs.where(F.col("doc_id").isNull()))

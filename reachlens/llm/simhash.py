@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reachlens.llm.batches import text_bytes
+from reachlens.llm.batches import map_texts, text_bytes
 from reachlens.llm.groups import connected_groups
 from reachlens.session import materialize
 
@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, doc_id: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), own], ["doc_id", "fingerprint"])
 
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return source.mapInArrow(of, T.StructType([source.schema["doc_id"], T.StructField("fingerprint", T.LongType())]))
+    return map_texts(source, of, T.StructType([source.schema["doc_id"], T.StructField("fingerprint", T.LongType())]))
 
 
 def covering_masks(radius: int) -> list[int]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reachlens.llm.batches import pieces, text_bytes
+from reachlens.llm.batches import map_texts, pieces, text_bytes
 from reachlens.llm.words import PLAIN_WORD_BYTES, Words
 
 FEATURE_BITS = 20
@@ -152,7 +152,7 @@ def score_documents(docs: DataFrame, model: Classifier) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *scores]))], ["doc_id", "score"])
 
     source = docs.select("doc_id", "text")
-    return source.mapInArrow(score, T.StructType([source.schema["doc_id"], T.StructField("score", T.DoubleType())]))
+    return map_texts(source, score, T.StructType([source.schema["doc_id"], T.StructField("score", T.DoubleType())]))
 
 
 def drop_toxic(docs: DataFrame, model: Classifier, limit: float = 0.5) -> DataFrame:
@@ -165,4 +165,4 @@ def drop_toxic(docs: DataFrame, model: Classifier, limit: float = 0.5) -> DataFr
             scores = np.concatenate([np.zeros(0), *[model.score(texts[a:b]) for a, b in pieces(texts)]])
             yield batch.filter(pa.array(scores < limit))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)

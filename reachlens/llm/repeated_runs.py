@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachlens.llm.batches import map_texts, pieces, text_bytes
-from reachlens.llm.words import Words, row_hashes
+from reachlens.llm.words import Words
 from reachlens.session import materialize
 
 ROW_WORDS = 26
@@ -66,7 +66,9 @@ def repeated_runs(prints: DataFrame) -> DataFrame:
     (start less its start there).
     """
     first = prints.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = (prints.join(first.select("hash", "first"), "hash").where("doc_id != first.doc_id OR place != first.place")
+    # written, so that both sides of the join are dealt anew and Spark can split the partition of a passage that very many texts hold
+    first = materialize(first.select("hash", "first"), "first")
+    later = (prints.join(first, "hash").where("doc_id != first.doc_id OR place != first.place")
              .select("hash", "doc_id", "place", F.col("first.doc_id").alias("source"), (F.col("place") - F.col("first.place")).alias("shift")))
     line = Window.partitionBy("doc_id", "source", "shift").orderBy("place")
     gap = F.coalesce(F.col("place") - F.lag("place").over(line) > ROW_WORDS, F.lit(False)).cast("int")
@@ -110,34 +112,36 @@ def _shared(own: np.ndarray, near: bytes) -> int:
     return int(differ[0]) if len(differ) else n
 
 
-def without_runs(text: bytes, ends: list[dict], shortest: int = SHORTEST) -> bytes:
-    """``text`` without its repeated runs of ``shortest`` words or more, after extending each end as far as words agree.
+def without_runs(texts: list[bytes], ends_of: list[list[dict]], shortest: int = SHORTEST) -> list[bytes]:
+    """The texts without their repeated runs of ``shortest`` words or more, after extending each end as far as words agree.
 
     Runs that touch or overlap count as one. The white space after a run stays, unless the text begins with the run.
     """
-    words = Words([text])
-    count = len(words.hashes)
+    words = Words(texts)
+    rows = words.rows(ROW_WORDS)[0].view(np.int64)
     short = (words.hashes >> np.uint64(32)).astype("<u4")
-    covered = np.zeros(count + 1, np.int64)
-    for end in ends:
-        start, stop = end["start"], end["stop"]
-        first = row_hashes(words.hashes[start: start + ROW_WORDS], ROW_WORDS)[:1].view(np.int64)
-        if stop > count or not len(first) or first[0] != end["check"]:
-            continue  # of another row with the same doc_id
-        if end["before"]:
-            start -= _shared(short[max(0, start - WINDOW + 1): start][::-1], end["near"])
-        else:
-            stop += _shared(short[stop: stop + WINDOW - 1], end["near"])
-        covered[start] += 1
-        covered[stop] -= 1
-    inside = np.concatenate(([0], np.cumsum(covered[:-1]) > 0, [0])).astype(np.int8)
-    edges = np.flatnonzero(np.diff(inside))
-    out, kept = [], 0
-    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        if b - a >= shortest:
-            out.append(text[kept: words.ends[a - 1] if a else 0])
-            kept = int(words.ends[b - 1]) if a else int(words.starts[b]) if b < count else len(text)
-    return b"".join(out) + text[kept:]
+    out, firsts = [], words.first.tolist()
+    for text, ends, first, last in zip(texts, ends_of, firsts, firsts[1:]):
+        covered = np.zeros(last - first + 1, np.int64)
+        for end in ends:
+            start, stop = first + end["start"], first + end["stop"]
+            if stop > last or rows[start] != end["check"]:
+                continue  # of another row with the same doc_id
+            if end["before"]:
+                start -= _shared(short[max(first, start - WINDOW + 1): start][::-1], end["near"])
+            else:
+                stop += _shared(short[stop: min(last, stop + WINDOW - 1)], end["near"])
+            covered[start - first] += 1
+            covered[stop - first] -= 1
+        inside = np.concatenate(([0], np.cumsum(covered[:-1]) > 0, [0])).astype(np.int8)
+        edges = (np.flatnonzero(np.diff(inside)) + first).tolist()
+        left, kept = [], 0
+        for a, b in zip(edges[::2], edges[1::2]):
+            if b - a >= shortest:
+                left.append(text[kept: words.ends[a - 1] if a > first else 0])
+                kept = int(words.ends[b - 1]) if a > first else int(words.starts[b]) if b < last else len(text)
+        out.append(b"".join(left) + text[kept:])
+    return out
 
 
 def drop_repeated_runs(docs: DataFrame) -> DataFrame:
@@ -162,8 +166,14 @@ def drop_repeated_runs(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends_of, texts = batch.column(last).to_pylist(), batch.column(at)
-            if any(ends_of):
-                texts = pa.array([without_runs(t.encode(), e).decode() if e and t else t for t, e in zip(texts.to_pylist(), ends_of)], texts.type)
+            rows = [i for i, ends in enumerate(ends_of) if ends]
+            if rows:
+                own, found = text_bytes(texts.take(pa.array(rows))), [ends_of[i] for i in rows]
+                cleaned = texts.to_pylist()
+                for a, b in pieces(own):
+                    for i, text in zip(rows[a:b], without_runs(own[a:b], found[a:b])):
+                        cleaned[i] = text.decode()
+                texts = pa.array(cleaned, texts.type)
             columns = batch.columns[:last - 1]
             columns[at] = texts
             yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(list(batch.schema)[:last - 1]))

@@ -14,6 +14,7 @@ import heapq
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ LETTER, NUMBER, OTHER, APOSTROPHE, SPACE, ENDING, OPENING, BLANK, BREAK, END = r
 # States: what the current pre-token is so far.
 IN_SPACES, AFTER_BLANK, CLOSED, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AT_APOSTROPHE, IN_ENDING = range(8)
 _STATES, _CLASSES = 8, 10
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 200_000  # twice as many at most: the last generation stays until the next is full
+SHORT_WORD = 100  # bytes up to which a scan of all neighbours beats a heap
 
 
 def _automaton() -> tuple[np.ndarray, np.ndarray]:
@@ -130,13 +132,31 @@ class Vocabulary:
             self.tokens[rank] = token
         self.lengths = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
         self._cache: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def merge(self, word: bytes) -> list[int]:
         """Merge neighbours of the lowest rank, the leftmost first, until none has a rank."""
         ranks = self.ranks
         if word in ranks:
             return [ranks[word]]
-        n = len(word)
+        return self._merge_short(word) if len(word) <= SHORT_WORD else self._merge_long(word)
+
+    def _merge_short(self, word: bytes) -> list[int]:
+        get, none = self.ranks.get, len(self.tokens)
+        parts = [word[i: i + 1] for i in range(len(word))]
+        pairs = [get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while pairs and (low := min(pairs)) < none:
+            i = pairs.index(low)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = get(parts[i] + parts[i + 1], none)
+            if i:
+                pairs[i - 1] = get(parts[i - 1] + parts[i], none)
+        return [self.ranks[part] for part in parts]
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        ranks, n = self.ranks, len(word)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))  # after[i]: where the part at i ends
         heap = [(ranks[word[i: i + 2]], i, i + 2) for i in range(n - 1) if word[i: i + 2] in ranks]
         heapq.heapify(heap)
@@ -160,16 +180,22 @@ class Vocabulary:
         return out
 
     def _ids_of(self, word: str) -> bytes:
-        ids = np.array(self.merge(word.encode()), "<u4").tobytes()
+        ids = self._older.get(word)
+        if ids is None:
+            merged = self.merge(word.encode())
+            ids = pack(f"<{len(merged)}I", *merged)
         if len(self._cache) >= CACHE_ENTRIES:
-            self._cache.clear()
+            self._older, self._cache = self._cache, {}
         self._cache[word] = ids
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        get, new = self._cache.get, self._ids_of
-        return [b"".join([get(word) or new(word) for word in words]) for words in pre_tokens(texts)]
+        out, new = [], self._ids_of
+        for words in pre_tokens(texts):
+            get = self._cache.get  # of the current generation
+            out.append(b"".join([get(word) or new(word) for word in words]))
+        return out
 
     def offsets(self, ids: bytes) -> np.ndarray:
         """Byte position in the text at which each token ends."""

@@ -15,6 +15,8 @@ PORTFOLIO_COLUMNS = ("month_id", "tax_id", "name", "person_type", "product_group
 CONTACT_COLUMNS = ("month_id", "tax_id", "action", "date_text", "time_text", "reason",
                    "reason_type", "situation", "agency", "operator")
 
+CATALOG_COLUMNS = "month_id string, label string, periodo string, position int, total long, acionados long, cobertura_pct double"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -25,35 +27,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    An agency export often arrives as one large file with one row group,
-    which Spark reads as a single task; every per-line cleaning rule would
-    then run on one core. Such a scan is redistributed round-robin to the
-    default parallelism before any work. A scan that already has enough
-    splits (any real history of exports) is returned untouched, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark can read."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
 
 
 def read_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_narrow_scan(read_table(spark, tables_dir, "portfolio_rows"))
+    return read_table(spark, tables_dir, "portfolio_rows")
 
 
 def read_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_narrow_scan(read_table(spark, tables_dir, "contact_rows"))
+    return read_table(spark, tables_dir, "contact_rows")
 
 
 def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_narrow_scan(read_table(spark, tables_dir, "csv_lines"))
+    return read_table(spark, tables_dir, "csv_lines")
 
 
 def read_catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog published before; no rows before the first publication."""
+    if not path_exists(spark, table_path(tables_dir, "catalog_months")):
+        return spark.createDataFrame([], CATALOG_COLUMNS)
     return read_table(spark, tables_dir, "catalog_months")
 
 

@@ -19,19 +19,20 @@ DETAIL_COLUMNS = ("tax_id", "name", "person_type", "days_overdue", "aging_band",
 
 
 def account_facts(portfolio: DataFrame, contacts: DataFrame, profile: DataFrame | None = None,
-                  aging_bounds=config.AGING_BOUNDS, balance_bounds=config.BALANCE_BOUNDS) -> DataFrame:
+                  aging_bounds=config.AGING_BOUNDS, balance_bounds=config.BALANCE_BOUNDS, keep=()) -> DataFrame:
     """Every cleaned portfolio line with its month's contact profile and bands.
 
     The log is aggregated to one row per debtor before the join, so the join
     sees one profile row per key whatever the skew of the log; the profile
     side keeps the hash partitioning of its aggregation and only the
     portfolio is shuffled. Lines without contacts get 0, '-', '-'; repeated
-    portfolio ids each get the full profile.
+    portfolio ids each get the full profile. ``keep`` names further portfolio
+    columns to carry through.
     """
     profile = contact_profile(contacts) if profile is None else profile
     joined = portfolio.join(profile, list(PROFILE_KEYS), "left")
     return joined.select(
-        "month_id", "tax_id", "name", "person_type", "product_group", "days_overdue",
+        *keep, "month_id", "tax_id", "name", "person_type", "product_group", "days_overdue",
         R.aging_band("days_overdue", aging_bounds).alias("aging_band"),
         "balance",
         R.balance_band("balance", balance_bounds).alias("balance_band"),

@@ -40,6 +40,8 @@ FOUR_BALANCE_BOUNDS = (500, 1000, 5000)
 
 # Contact-frequency histogram: buckets 0..cap, the last one is "cap or more".
 FREQUENCY_CAP = 6
+# Labels of the summary document, from no contact to FREQUENCY_CAP or more.
+FREQUENCY_LABELS = ("Sem contato", "1 contato", "2 contatos", "3 contatos", "4 contatos", "5 contatos", "6+ contatos")
 
 # Header folding: letters replaced after lower-casing (others stay as they are).
 FOLD_FROM = "çãâáàéêíóôú"

@@ -56,7 +56,3 @@ def top_reasons(contacts: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("month_id").orderBy(F.desc("value"), F.asc("name"))
     ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select("month_id", "rank", "name", "value")
-
-
-def scopes_of(portfolio: DataFrame) -> DataFrame:
-    return report_scopes(portfolio)

@@ -99,9 +99,9 @@ def person_type_mapping(portfolio_raw: DataFrame) -> DataFrame:
 
 
 def channel_mapping(contacts_raw: DataFrame) -> DataFrame:
-    """Every raw action text (null read as '') with its channel flags."""
-    actions = contacts_raw.select(F.coalesce(F.col("action"), F.lit("")).alias("action"))
-    return _by_raw_value(actions, "action", {"is_digital": R.is_digital("raw"), "is_phone": R.is_phone("raw")})
+    """Every raw action text, null as one of them, with its channel flags; null has those of an empty text."""
+    text = F.coalesce("raw", F.lit(""))
+    return _by_raw_value(contacts_raw, "action", {"is_digital": R.is_digital(text), "is_phone": R.is_phone(text)})
 
 
 def date_mapping(contacts_raw: DataFrame) -> DataFrame:

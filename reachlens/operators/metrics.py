@@ -237,12 +237,6 @@ def agency_slices(facts: DataFrame, contacts: DataFrame) -> DataFrame:
     return out.select("month_id", "agency", "accounts", "contacted", _zero("contact_lines").alias("contact_lines"))
 
 
-def filter_agency(facts: DataFrame, contacts: DataFrame, month_id: str, agency: str):
-    """One month's accounts and contact lines of one agency, each on its own agency column."""
-    return (facts.where((F.col("month_id") == month_id) & (F.col("agency") == agency)),
-            contacts.where((F.col("month_id") == month_id) & (F.col("agency") == agency)))
-
-
 def own_agency_coverage(portfolio: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per agency, coverage crediting only its own contacts to its own accounts.
 

@@ -8,11 +8,13 @@ months are never touched: writes use dynamic partition overwrite on
 ``month_id``.
 
 Runs are restartable. Every finished request is recorded in a journal
-folder; a restarted run skips journaled requests and redoes any other one
+folder with its result; a restarted run neither computes nor writes those again and redoes any other one
 whole, so a stop after any write leaves no partial or doubled month. The
 catalog is versioned (one folder per version, written after the month's
 data) and readers take the newest complete version, so it is never
-overwritten while a plan still reads it.
+overwritten while a plan still reads it. A month's own outputs are replaced
+one after another: while a published month is published again, a reader may
+see its new detail beside its old summary.
 
 The month's work is computed once per run for all requested months and
 staged under the shared checkpoint folder; each request then copies its
@@ -21,7 +23,6 @@ month's partition, so the expensive plan never runs once per request.
 
 from __future__ import annotations
 
-import datetime
 import uuid
 from dataclasses import dataclass
 
@@ -48,12 +49,6 @@ class RunStopped(RuntimeError):
     """Raised when a run is stopped on purpose after a given number of writes."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def raw_month_inputs(spark: SparkSession, tables_dir: str, use_delivered_files: bool = True):
     """Raw portfolio and contact lines of every month, from the exported tables or files.
 
@@ -136,6 +131,14 @@ class Store:
     def catalog(self) -> str:
         return f"{self.root}/catalog"
 
+    @property
+    def index(self) -> str:
+        return f"{self.root}/index"
+
+    @property
+    def rejected_files(self) -> str:
+        return f"{self.root}/rejected_files"
+
     @property
     def journal(self) -> str:
         return f"{self.root}/journal"
@@ -146,15 +149,15 @@ def _overwrite_month(df: DataFrame, path: str, fmt: str) -> None:
      .partitionBy("month_id").format(fmt).save(path))
 
 
-def read_journal(spark: SparkSession, store: Store) -> set:
-    """Request ids whose writes all completed."""
-    if not _exists(spark, store.journal):
-        return set()
-    return {r[0] for r in spark.read.parquet(store.journal).select("request_id").distinct().collect()}
+def read_journal(spark: SparkSession, store: Store) -> dict:
+    """The results of requests whose writes all completed, by request id."""
+    if not tables.path_exists(spark, store.journal):
+        return {}
+    return {r["request_id"]: tuple(r) for r in spark.read.schema(RESULT_SCHEMA).parquet(store.journal).collect()}
 
 
 def read_published_detail(spark: SparkSession, store: Store) -> DataFrame | None:
-    return spark.read.parquet(store.detail) if _exists(spark, store.detail) else None
+    return spark.read.parquet(store.detail) if tables.path_exists(spark, store.detail) else None
 
 
 class Refresh:
@@ -180,6 +183,10 @@ class Refresh:
         requests = tables.read_requests(spark, self.tables_dir)
         # The request list is the run's control table: one row per requested run.
         request_rows = sorted(requests.collect(), key=lambda r: r["request_id"])
+        done = read_journal(spark, self.store)
+        pending = [r for r in request_rows if r["request_id"] not in done]
+        if not pending:
+            return spark.createDataFrame([done[r["request_id"]] for r in request_rows], RESULT_SCHEMA)
         counts = {r["month_id"]: r for r in input_line_counts(spark, self.tables_dir,
                                                                  self.use_delivered_files).collect()}
 
@@ -188,13 +195,16 @@ class Refresh:
             return (r["month_id"] != "" and r["mes_label"] != "" and r["mes_periodo"] != "" and c is not None
                     and c["portfolio_lines"] > 0 and c["contact_lines"] > 0)
 
-        months = sorted({r["month_id"] for r in request_rows if valid(r)})
+        # Only months with unfinished requests are computed.
+        months = sorted({r["month_id"] for r in pending if valid(r)})
         results = []
         if months:
             staged = self._stage(months)
             gate = {r["month_id"]: r for r in staged["gate"].collect()}
-        done = read_journal(spark, self.store)
         for r in request_rows:
+            if r["request_id"] in done:
+                results.append(done[r["request_id"]])
+                continue
             if not valid(r):
                 results.append((r["request_id"], r["month_id"], "error", None, None, False))
                 continue
@@ -203,8 +213,11 @@ class Refresh:
             verdict = "error" if accounts == 0 else ("warning" if 2 * contacted < accounts else "pass")
             published = verdict != "error"
             results.append((r["request_id"], r["month_id"], verdict, accounts, contacted, published))
-            if published and r["request_id"] not in done:
-                self._publish(r, staged)
+            if published:
+                self._publish(r, staged, results[-1])
+        if months or not tables.path_exists(spark, self.store.index):
+            catalog = catalog_io.read_current(spark, self.store.catalog, self._initial_catalog())
+            self._write(lambda: catalog_io.index_document(catalog).coalesce(1).write.mode("overwrite").text(self.store.index))
         return spark.createDataFrame(results, RESULT_SCHEMA)
 
     def _stage(self, months) -> dict:
@@ -219,8 +232,11 @@ class Refresh:
         def staged(df: DataFrame, name: str, by_month: bool = True) -> DataFrame:
             writer = df.write.partitionBy("month_id") if by_month else df.write
             writer.parquet(f"{stage}/{name}")
-            return spark.read.parquet(f"{stage}/{name}")
+            return spark.read.schema(df.schema).parquet(f"{stage}/{name}")
 
+        if self.use_delivered_files:
+            lines = tables.read_csv_lines(spark, self.tables_dir)
+            delivered_csv.write_rejected_files([delivered_csv.conform_files(lines, kind) for kind in delivered_csv.KINDS], self.store.rejected_files)
         p_raw, c_raw = raw_month_inputs(spark, self.tables_dir, self.use_delivered_files)
         p_raw = p_raw.where(F.col("month_id").isin(*months))
         c_raw = c_raw.where(F.col("month_id").isin(*months))
@@ -240,7 +256,7 @@ class Refresh:
                                              F.count_if(F.col("contact_count") > 0).alias("contacted"))
         return {"detail": detail, "documents": documents, "gate": gate}
 
-    def _publish(self, r, staged) -> None:
+    def _publish(self, r, staged, result) -> None:
         spark, store, month = self.spark, self.store, r["month_id"]
         detail = staged["detail"].where(F.col("month_id") == month)
         self._write(lambda: _overwrite_month(detail, store.detail, "parquet"))
@@ -252,8 +268,7 @@ class Refresh:
         self._write(lambda: _overwrite_month(doc, store.summary, "text"))
         self._write(lambda: catalog_io.register(spark, store.catalog, self._initial_catalog(),
                                                 month, r["mes_label"], r["mes_periodo"]))
-        entry = spark.createDataFrame([(r["request_id"], month, datetime.datetime.now(datetime.timezone.utc))],
-                                      "request_id long, month_id string, finished_at timestamp")
+        entry = spark.createDataFrame([result], RESULT_SCHEMA)
         self._write(lambda: entry.write.mode("append").parquet(self.store.journal))
 
     def _initial_catalog(self) -> DataFrame:
@@ -285,6 +300,13 @@ def register_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return final.select(*catalog_io.CATALOG_SCHEMA.fieldNames())
 
 
+def publish_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index document that lists the published months, as written after all requests."""
+    store = Store(fresh_store(spark))
+    Refresh(spark, tables_dir, store.root).run()
+    return spark.read.text(store.index).select(F.col("value").alias("document"))
+
+
 def replace_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail store after applying every valid request, reruns included, to an empty store.
 
@@ -333,9 +355,9 @@ def account_detail_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail records written as JSON array lines under each month's partition, read back."""
     from reachlens.plans.report import MonthInputs
     out = new_work_dir(spark, "detail-json")
-    detail = facts_ops.detail_records(MonthInputs.load(spark, tables_dir).facts)
-    facts_ops.detail_json(detail).write.partitionBy("month_id").text(out)
-    return spark.read.text(out).select("month_id", F.col("value").alias("record"))
+    m = MonthInputs.load(spark, tables_dir)
+    facts_ops.detail_json(facts_ops.detail_records(m.facts, m.dictionary)).write.partitionBy("month_id").text(out)
+    return spark.read.schema("value string, month_id string").text(out).select("month_id", F.col("value").alias("record"))
 
 
 def scan_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

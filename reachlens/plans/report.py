@@ -1,7 +1,7 @@
 """Report jobs over a data folder: each takes (spark, tables_dir) and returns a DataFrame.
 
-These are the entry points a scheduler calls. Each builds one lazy plan from
-the exported tables; nothing is collected to the driver.
+These are the entry points a scheduler calls. The returned plan is lazy; small
+tables that it refers to many times are written to the checkpoint folder first.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens import config
-from reachlens.operators import approx, cleaning, diagnostics, facts as facts_ops, metrics, profile, quality
+from reachlens.operators import approx, cleaning, diagnostics, facts as facts_ops, journeys, metrics, profile, quality
 from reachlens.operators import scopes as scope_ops
-from reachlens.session import materialize
+from reachlens.operators.sizing import checked_broadcast
+from reachlens.session import materialize, new_work_dir
 from reachlens.sources import delivered_csv, tables
 
 
@@ -335,15 +336,46 @@ def resolve_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mapping.select("file_id", "column_name", "source_position", "missing_required")
 
 
+def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every delivered file, whether it can be used and what it lacks."""
+    return delivered_csv.delivery_report(tables.read_csv_lines(spark, tables_dir))
+
+
+def _conform(spark: SparkSession, tables_dir: str, kind: str) -> delivered_csv.IngestResult:
+    """Conform the delivered files of one kind; those set aside are written beside the run's other outputs."""
+    result = delivered_csv.conform_files(tables.read_csv_lines(spark, tables_dir), kind)
+    delivered_csv.write_rejected_files([result], new_work_dir(spark, f"{kind}-rejected-files"))
+    return result
+
+
+def import_source_folders(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Account facts of every month folder ``root``/source/<YYYY-MM> of delivered CSV files, with each line's file.
+
+    Files without a required column are written to ``report_dir``/rejected_files with what they lack, and months without a usable
+    file of either kind to ``report_dir``/incomplete_months; these months give no rows.
+    """
+    report_dir = report_dir or new_work_dir(spark, "import-report")
+    lines = delivered_csv.read_source_folders(spark, root)
+    portfolio, contacts = (delivered_csv.conform_files(lines, kind) for kind in ("portfolio", "contacts"))
+    delivered_csv.write_rejected_files([portfolio, contacts], f"{report_dir}/rejected_files")
+    usable = delivered_csv.delivery_report(lines).where("accepted").groupBy("month_id").agg(F.count_distinct("kind").alias("kinds"))
+    months = materialize(delivered_csv.delivered_files(lines).select("month_id").distinct().join(usable, "month_id", "left"), "months")
+    months.where("kinds IS NULL OR kinds < 2").select("month_id").write.mode("overwrite").parquet(f"{report_dir}/incomplete_months")
+    complete = F.broadcast(months.where("kinds = 2").select("month_id"))
+    files = delivered_csv.delivered_files(lines, "portfolio").select("file_id", "file_path")
+    accounts = cleaning.clean_portfolio(portfolio.rows.join(complete, "month_id", "left_semi"), keep=("file_id",)).join(checked_broadcast(files), "file_id")
+    return facts_ops.account_facts(accounts, cleaning.clean_contacts(contacts.rows), keep=("file_path",))
+
+
 def ingest_portfolio_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered portfolio files with varying headers, parsed and cleaned."""
-    result = delivered_csv.conform_files(tables.read_csv_lines(spark, tables_dir), "portfolio")
+    result = _conform(spark, tables_dir, "portfolio")
     return cleaning.clean_portfolio(result.rows, keep=("file_id", "line_no"))
 
 
 def ingest_contact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered contact-log files with varying headers, parsed and cleaned."""
-    result = delivered_csv.conform_files(tables.read_csv_lines(spark, tables_dir), "contacts")
+    result = _conform(spark, tables_dir, "contacts")
     return cleaning.clean_contacts(result.rows, keep=("file_id", "line_no"))
 
 
@@ -351,7 +383,6 @@ def ingest_contact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portfolio lines per month and cleaning fallback; affected lines go to a quarantine table."""
-    from reachlens.session import new_work_dir
     flagged = diagnostics.portfolio_issue_flags(tables.read_portfolio(spark, tables_dir))
     quarantine = diagnostics.write_quarantine(flagged, new_work_dir(spark, "portfolio-quarantine"))
     return diagnostics.issue_counts(quarantine)
@@ -359,7 +390,6 @@ def validate_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contact lines per month and issue; affected lines go to a quarantine table."""
-    from reachlens.session import new_work_dir
     m = _inputs(spark, tables_dir)
     flagged = diagnostics.contact_issue_flags(m.contacts_raw, m.portfolio)
     quarantine = diagnostics.write_quarantine(flagged, new_work_dir(spark, "contact-quarantine"))
@@ -404,6 +434,37 @@ def cross_agency_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.cross_agency_contacts(m.portfolio, m.contacts)
 
 
+# Debtors over time -----------------------------------------------------------------
+
+def promise_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debtors who promised to pay in one month, and their presence and balance in the next."""
+    m = _inputs(spark, tables_dir)
+    return journeys.promise_follow_up(m.portfolio_raw, m.contacts)
+
+
+def uncontacted_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debtors left without any contact for two or more consecutive portfolio months."""
+    m = _inputs(spark, tables_dir)
+    return journeys.uncontacted_streak(m.portfolio_raw, m.contacts)
+
+
+def attempts_to_first_promise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact attempts before a debtor's first promise of the month, by agency."""
+    return journeys.attempts_to_first_promise(_inputs(spark, tables_dir).contacts)
+
+
+def contact_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts and phone outcomes per weekday and hour."""
+    m = _inputs(spark, tables_dir)
+    return journeys.contact_hours(m.contacts, m.scopes)
+
+
+def aging_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How debtors move between aging bands from month to month, contacted or not."""
+    m = _inputs(spark, tables_dir)
+    return journeys.aging_roll_rates(m.portfolio_raw, m.contacts)
+
+
 # Approximate aggregates -------------------------------------------------------------
 
 def approx_contacted_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -175,9 +175,9 @@ CLASSIFY_PERSON_TYPE_SQL = (
     + "), 'J') THEN 'J' ELSE 'F' END AS person_type, count(*) AS lines FROM portfolio_rows GROUP BY person_type")
 
 CLASSIFY_CHANNEL_SQL = """
-SELECT raw, contains(lower(raw), 'digital') AS is_digital,
-  contains(lower(raw), 'tel') OR contains(lower(raw), 'contato') AS is_phone, count(*) AS lines
-FROM (SELECT coalesce(action, '') AS raw FROM contact_rows) GROUP BY raw"""
+SELECT action AS raw, contains(lower(coalesce(action, '')), 'digital') AS is_digital,
+  contains(lower(coalesce(action, '')), 'tel') OR contains(lower(coalesce(action, '')), 'contato') AS is_phone, count(*) AS lines
+FROM contact_rows GROUP BY action"""
 
 DATED_CONTACTS_SQL = f"SELECT date_text AS raw, {date_sql('date_text')} AS contact_date, count(*) AS lines FROM contact_rows GROUP BY date_text"
 

@@ -22,7 +22,7 @@ def _check_block(block):
     assert all(b["total"] > 0 for b in block["valor"])
     assert len(block["matrix"]) == 9 and all(len(row) == 8 for row in block["matrix"])
     assert sum(cell[1] for row in block["matrix"] for cell in row) == block["total_clientes"]
-    assert [f["n"] for f in block["freq"]] == list(range(7))
+    assert [f["n"] for f in block["freq"]] == ["0", "1", "2", "3", "4", "5", "6+"]
     assert sum(f["v"] for f in block["freq"]) == block["total_clientes"]
     assert block["freq"][0]["v"] == block["sem_acionamento"]
     assert block["total_acionamentos"] == sum(d["digital"] + d["tel"] for d in block["volume"])

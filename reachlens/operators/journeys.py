@@ -15,6 +15,7 @@ from reachlens import functions as R
 from reachlens.operators.cleaning import clean_portfolio
 from reachlens.operators.profile import PROFILE_KEYS, contact_profile
 from reachlens.operators.scopes import roll_up_to_scopes
+from reachlens.session import materialize
 
 MONEY_TOTAL = "decimal(38,6)"
 PROMISE = "PP"
@@ -115,3 +116,24 @@ def anonymous_detail(facts: DataFrame, secret: str) -> DataFrame:
     digest = F.unhex(F.sha2(F.concat(F.lit(bytearray(inner)), F.col("tax_id").cast("binary")), 256))
     return facts.select("month_id", F.sha2(F.concat(F.lit(bytearray(outer)), digest), 256).alias("debtor_key"), "person_type", "product_group", "aging_band",
                         "balance_band", "state", "contact_count", "last_status", "modal_status")
+
+
+def promise_propensity(portfolio_raw: DataFrame, contacts: DataFrame, weight: int = 50) -> DataFrame:
+    """Chance that a debtor of the latest month promises to pay in it, learned from the months before.
+
+    Debtors are grouped by habit: how many contacts they got a month so far, and whether they ever promised. A group's chance is
+    its share of promises in earlier months, drawn to the overall share as if ``weight`` more debtors had behaved like
+    all others. The latest month's contacts only tell, in ``promised``, what came true. Without earlier months every score is 0.
+    """
+    monthly = contacts.groupBy(*PROFILE_KEYS).agg(F.count("*").alias("lines"), F.bool_or(F.col("status_code") == PROMISE).alias("promised"))
+    rows = debtor_months(portfolio_raw).join(monthly, list(PROFILE_KEYS), "left").select(
+        "month_id", "tax_id", "place", "next_month_id", F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("promised", F.lit(False)).alias("promised"))
+    before = Window.partitionBy("tax_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    level = F.least(F.round(2 * F.log2(1 + F.avg("lines").over(before))), F.lit(12)).cast("int")
+    rows = rows.withColumn("habit", F.coalesce(level + F.when(F.bool_or("promised").over(before), 100).otherwise(0), F.lit(-1)))
+    habits = materialize(rows.where("next_month_id IS NOT NULL").groupBy("habit").agg(F.count("*").alias("n"), F.count_if("promised").alias("kept")), "habits")
+    n, kept = habits.agg(F.sum("n"), F.sum("kept")).first()
+    overall = kept / n if n else 0.0
+    chances = habits.select("habit", ((F.col("kept") + weight * overall) / (F.col("n") + weight)).alias("chance"))
+    latest = rows.where("next_month_id IS NULL").join(F.broadcast(chances), "habit", "left")  # a few dozen habits
+    return latest.select("month_id", "tax_id", F.coalesce("chance", F.lit(overall)).alias("score"), "promised")

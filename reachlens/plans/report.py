@@ -465,6 +465,12 @@ def aging_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.aging_roll_rates(m.portfolio_raw, m.contacts)
 
 
+def promise_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each debtor's chance of promising to pay in the latest month, judged by the months before."""
+    m = _inputs(spark, tables_dir)
+    return journeys.promise_propensity(m.portfolio_raw, m.contacts)
+
+
 # Approximate aggregates -------------------------------------------------------------
 
 def approx_contacted_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

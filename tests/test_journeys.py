@@ -105,3 +105,17 @@ def test_anonymous_detail(spark):
         assert keys == [hmac.new(secret.encode(), i.encode(), hashlib.sha256).hexdigest() for i in ids]
     with pytest.raises(ValueError):
         journeys.anonymous_detail(own, "")
+
+
+def test_promise_propensity(spark, sf001):
+    """Promised debtors rank higher, scores beat the constant share, and the latest month's contacts don't matter."""
+    m = report.MonthInputs.load(spark, sf001)
+    rows = journeys.promise_propensity(m.portfolio_raw, m.contacts).collect()
+    month = rows[0].month_id
+    yes, no = ([r.score for r in rows if r.promised == kind] for kind in (True, False))
+    assert sum((a > b) + (a == b) / 2 for a in yes for b in no) >= 0.6 * len(yes) * len(no)
+    seen = m.contacts.where(f"month_id < '{month}' AND status_code = 'PP'").join(m.portfolio, ["month_id", "tax_id"]).where(f"tax_id != '{MISSING}'")
+    share = seen.select("month_id", "tax_id").distinct().count() / m.portfolio.where(f"month_id < '{month}' AND tax_id != '{MISSING}'").select("month_id", "tax_id").distinct().count()
+    assert sum((r.score - r.promised) ** 2 for r in rows) < sum((share - r.promised) ** 2 for r in rows)
+    without = journeys.promise_propensity(m.portfolio_raw, m.contacts.where(f"month_id != '{month}'")).collect()
+    assert {r.tax_id: round(r.score, 12) for r in without} == {r.tax_id: round(r.score, 12) for r in rows} and not any(r.promised for r in without)

@@ -34,7 +34,7 @@ LETTER, NUMBER, OTHER, APOSTROPHE, SPACE, ENDING, OPENING, BLANK, BREAK, END = r
 # States: what the current pre-token is so far.
 IN_SPACES, AFTER_BLANK, CLOSED, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AT_APOSTROPHE, IN_ENDING = range(8)
 _STATES, _CLASSES = 8, 10
-CACHE_ENTRIES = 200_000  # twice as many at most: the last generation stays until the next is full
+CACHE_ENTRIES = 100_000  # about 35 MB; twice as many at most: the last generation stays until the next is full
 SHORT_WORD = 100  # bytes up to which a scan of all neighbours beats a heap
 
 

@@ -200,13 +200,14 @@ def phone_reasons(contacts: DataFrame, scopes: DataFrame, colors=None,
                   .groupBy("month_id", "agency", "reason_type", "reason")
                   .agg(F.count(F.lit(1)).alias("value")))
     scoped = roll_up_to_scopes(per_agency, scopes, ["reason_type", "reason"], ["value"])
-    scope = Window.partitionBy("month_id", "scope")
-    chosen = scoped.withColumn("by_type", F.max(F.col("reason_type") != "").over(scope))
-    named = chosen.select("month_id", "scope",
-                          F.when(F.col("by_type"), F.col("reason_type")).otherwise(F.col("reason")).alias("name"),
-                          "value")
-    counts = (named.where(~F.col("name").isin(*config.SKIPPED_REASON_NAMES))
-              .groupBy("month_id", "scope", "name").agg(F.sum("value").alias("value")))
+    fields = F.array(F.struct(F.lit(True).alias("by_type"), F.col("reason_type").alias("name")),
+                     F.struct(F.lit(False).alias("by_type"), F.col("reason").alias("name")))
+    named = (scoped.select("month_id", "scope", "value", F.inline(fields))
+             .groupBy("month_id", "scope", "by_type", "name").agg(F.sum("value").alias("value")))
+    # both fields are summed by name first, so the choice looks at no more rows than the ranking
+    has_type = F.max(F.col("by_type") & (F.col("name") != "")).over(Window.partitionBy("month_id", "scope"))
+    counts = (named.withColumn("has_type", has_type).where("by_type = has_type")
+              .where(~F.col("name").isin(*config.SKIPPED_REASON_NAMES)).select("month_id", "scope", "name", "value"))
     palette = F.create_map(*[F.lit(x) for kv in colors.items() for x in kv])
     return _ranked(counts).select(
         "month_id", "scope", "name", "value", "rank",

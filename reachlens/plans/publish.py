@@ -2,23 +2,19 @@
 
 A run takes the requested months in arrival order. For every request it
 checks the parameters and inputs, gates on the month's coverage before any
-write, replaces that month's partition of the detail store, the detail JSON
-export and the summary, and only then adds the month to the catalog. Other
-months are never touched: writes use dynamic partition overwrite on
-``month_id``.
-
-Runs are restartable. Every finished request is recorded in a journal
-folder with its result; a restarted run neither computes nor writes those again and redoes any other one
-whole, so a stop after any write leaves no partial or doubled month. The
-catalog is versioned (one folder per version, written after the month's
-data) and readers take the newest complete version, so it is never
-overwritten while a plan still reads it. A month's own outputs are replaced
-one after another: while a published month is published again, a reader may
-see its new detail beside its old summary.
+write, and writes the month's detail, detail JSON and summary as a new version. One
+entry in the journal then puts all three in force at once, and the month is
+added to the catalog if it isn't listed yet.
+
+Nothing is ever overwritten. Readers go by the journal (``read_published``), so they see a
+month's outputs from one version, also while the month is published again, and what a
+stopped run left behind stays invisible. A restarted run neither computes nor writes finished
+requests again, redoes any other one whole, and adds to the catalog and the index document what the stop kept out.
+Versions no longer in force can be removed when no reader uses them.
 
 The month's work is computed once per run for all requested months and
 staged under the shared checkpoint folder; each request then copies its
-month's partition, so the expensive plan never runs once per request.
+month's part, so the expensive plan never runs once per request.
 """
 
 from __future__ import annotations
@@ -43,6 +39,8 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("verdict", T.StringType()), T.StructField("accounts", T.LongType()),
     T.StructField("contacted", T.LongType()), T.StructField("published", T.BooleanType()),
 ])
+# A finished request's result, and the version that it put in force.
+JOURNAL_SCHEMA = T.StructType([*RESULT_SCHEMA, T.StructField("version", T.StringType())])
 
 
 class RunStopped(RuntimeError):
@@ -144,20 +142,30 @@ class Store:
         return f"{self.root}/journal"
 
 
-def _overwrite_month(df: DataFrame, path: str, fmt: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month_id").format(fmt).save(path))
-
-
 def read_journal(spark: SparkSession, store: Store) -> dict:
-    """The results of requests whose writes all completed, by request id."""
+    """The journal's entries by request id: one for each request whose data were all written."""
     if not tables.path_exists(spark, store.journal):
         return {}
-    return {r["request_id"]: tuple(r) for r in spark.read.schema(RESULT_SCHEMA).parquet(store.journal).collect()}
+    return {r["request_id"]: r for r in spark.read.schema(JOURNAL_SCHEMA).parquet(store.journal).collect()}
 
 
-def read_published_detail(spark: SparkSession, store: Store) -> DataFrame | None:
-    return spark.read.parquet(store.detail) if tables.path_exists(spark, store.detail) else None
+def read_published(spark: SparkSession, store: Store, output: str, fmt: str = "parquet") -> DataFrame | None:
+    """One output of all published months, each in the version of its latest request; None before the first one.
+
+    ``output`` is one of the store's folders: ``store.detail`` (parquet), ``store.detail_json`` or ``store.summary`` (text).
+    """
+    journal = read_journal(spark, store)
+    in_force = {journal[k]["month_id"]: journal[k]["version"] for k in sorted(journal)}
+    if not in_force:
+        return None
+    folders = [f"{output}/version={version}" for version in in_force.values()]
+    return spark.read.format(fmt).option("basePath", output).load(folders).drop("version")
+
+
+def read_index(spark: SparkSession, store: Store) -> str | None:
+    """The text of the index document, if one was written."""
+    newest = catalog_io.newest_version(spark, store.index)
+    return spark.read.text(newest, wholetext=True).first()["value"].strip() if newest else None
 
 
 class Refresh:
@@ -185,10 +193,8 @@ class Refresh:
         request_rows = sorted(requests.collect(), key=lambda r: r["request_id"])
         done = read_journal(spark, self.store)
         pending = [r for r in request_rows if r["request_id"] not in done]
-        if not pending:
-            return spark.createDataFrame([done[r["request_id"]] for r in request_rows], RESULT_SCHEMA)
         counts = {r["month_id"]: r for r in input_line_counts(spark, self.tables_dir,
-                                                                 self.use_delivered_files).collect()}
+                                                                 self.use_delivered_files).collect()} if pending else {}
 
         def valid(r):
             c = counts.get(r["month_id"])
@@ -198,12 +204,14 @@ class Refresh:
         # Only months with unfinished requests are computed.
         months = sorted({r["month_id"] for r in pending if valid(r)})
         results = []
+        listed = {r["month_id"] for r in self._catalog().select("month_id").collect()}
         if months:
             staged = self._stage(months)
             gate = {r["month_id"]: r for r in staged["gate"].collect()}
         for r in request_rows:
             if r["request_id"] in done:
-                results.append(done[r["request_id"]])
+                results.append(tuple(done[r["request_id"]])[:-1])
+                self._list_month(r, listed)
                 continue
             if not valid(r):
                 results.append((r["request_id"], r["month_id"], "error", None, None, False))
@@ -215,9 +223,10 @@ class Refresh:
             results.append((r["request_id"], r["month_id"], verdict, accounts, contacted, published))
             if published:
                 self._publish(r, staged, results[-1])
-        if months or not tables.path_exists(spark, self.store.index):
-            catalog = catalog_io.read_current(spark, self.store.catalog, self._initial_catalog())
-            self._write(lambda: catalog_io.index_document(catalog).coalesce(1).write.mode("overwrite").text(self.store.index))
+                self._list_month(r, listed)
+        index = catalog_io.index_document(self._catalog())
+        if index.first()["document"] != read_index(spark, self.store):
+            self._write(lambda: index.coalesce(1).write.text(catalog_io.next_version(spark, self.store.index)))
         return spark.createDataFrame(results, RESULT_SCHEMA)
 
     def _stage(self, months) -> dict:
@@ -236,7 +245,8 @@ class Refresh:
 
         if self.use_delivered_files:
             lines = tables.read_csv_lines(spark, self.tables_dir)
-            delivered_csv.write_rejected_files([delivered_csv.conform_files(lines, kind) for kind in delivered_csv.KINDS], self.store.rejected_files)
+            delivered_csv.write_rejected_files([delivered_csv.conform_files(lines, kind) for kind in delivered_csv.KINDS],
+                                               catalog_io.next_version(spark, self.store.rejected_files))
         p_raw, c_raw = raw_month_inputs(spark, self.tables_dir, self.use_delivered_files)
         p_raw = p_raw.where(F.col("month_id").isin(*months))
         c_raw = c_raw.where(F.col("month_id").isin(*months))
@@ -258,22 +268,35 @@ class Refresh:
 
     def _publish(self, r, staged, result) -> None:
         spark, store, month = self.spark, self.store, r["month_id"]
+        version = uuid.uuid4().hex
+
+        def write(df: DataFrame, output: str, fmt: str) -> None:
+            self._write(lambda: df.write.partitionBy("month_id").format(fmt).save(f"{output}/version={version}"))
+
         detail = staged["detail"].where(F.col("month_id") == month)
-        self._write(lambda: _overwrite_month(detail, store.detail, "parquet"))
-        self._write(lambda: _overwrite_month(facts_ops.detail_json(detail), store.detail_json, "text"))
+        write(detail, store.detail, "parquet")
+        write(facts_ops.detail_json(detail), store.detail_json, "text")
         request = spark.createDataFrame(
             [(r["request_id"], month, r["mes_label"], r["mes_periodo"], r["as_of"])],
             "request_id long, month_id string, mes_label string, mes_periodo string, as_of timestamp")
         doc = summary_ops.summary_json(staged["documents"], request).select("month_id", "summary")
-        self._write(lambda: _overwrite_month(doc, store.summary, "text"))
-        self._write(lambda: catalog_io.register(spark, store.catalog, self._initial_catalog(),
-                                                month, r["mes_label"], r["mes_periodo"]))
-        entry = spark.createDataFrame([result], RESULT_SCHEMA)
-        self._write(lambda: entry.write.mode("append").parquet(self.store.journal))
+        write(doc, store.summary, "text")
+        entry = spark.createDataFrame([(*result, version)], JOURNAL_SCHEMA)
+        self._write(lambda: entry.coalesce(1).write.mode("append").parquet(store.journal))
+
+    def _list_month(self, r, listed: set) -> None:
+        """Add a published request's month to the catalog unless it is among those ``listed``."""
+        if r["month_id"] not in listed:
+            self._write(lambda: catalog_io.register(self.spark, self.store.catalog, self._initial_catalog(),
+                                                    r["month_id"], r["mes_label"], r["mes_periodo"]))
+            listed.add(r["month_id"])
 
     def _initial_catalog(self) -> DataFrame:
         return tables.read_catalog_table(self.spark, self.tables_dir)
 
+    def _catalog(self) -> DataFrame:
+        return catalog_io.read_current(self.spark, self.store.catalog, self._initial_catalog())
+
 
 def refresh(spark: SparkSession, tables_dir: str, store_root: str, use_delivered_files: bool = True,
             stop_after_writes: int | None = None) -> DataFrame:
@@ -304,7 +327,7 @@ def publish_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index document that lists the published months, as written after all requests."""
     store = Store(fresh_store(spark))
     Refresh(spark, tables_dir, store.root).run()
-    return spark.read.text(store.index).select(F.col("value").alias("document"))
+    return spark.read.text(catalog_io.newest_version(spark, store.index)).select(F.col("value").alias("document"))
 
 
 def replace_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,7 +338,7 @@ def replace_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = Store(fresh_store(spark))
     Refresh(spark, tables_dir, store.root, use_delivered_files=False).run()
-    detail = read_published_detail(spark, store)
+    detail = read_published(spark, store, store.detail)
     cols = ["month_id", "tax_id", "contact_count", "last_status", "modal_status", "aging_band", "balance_band"]
     if detail is None:
         return spark.createDataFrame([], "month_id string, tax_id string, contact_count long, last_status string, "
@@ -325,7 +348,7 @@ def replace_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def published_state(spark: SparkSession, store: Store, initial_catalog: DataFrame) -> DataFrame:
     """Per month in the detail store: stored detail records and its catalog position."""
-    detail = read_published_detail(spark, store)
+    detail = read_published(spark, store, store.detail)
     if detail is None:
         return spark.createDataFrame([], "month_id string, detail_rows long, catalog_position int")
     counts = detail.groupBy("month_id").agg(F.count(F.lit(1)).alias("detail_rows"))

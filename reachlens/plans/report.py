@@ -352,7 +352,8 @@ def import_source_folders(spark: SparkSession, root: str, report_dir: str | None
     """Account facts of every month folder ``root``/source/<YYYY-MM> of delivered CSV files, with each line's file.
 
     Files without a required column are written to ``report_dir``/rejected_files with what they lack, and months without a usable
-    file of either kind to ``report_dir``/incomplete_months; these months give no rows.
+    file of either kind to ``report_dir``/incomplete_months; these months give no rows. An earlier run's report is never
+    overwritten: each run needs a new ``report_dir``.
     """
     report_dir = report_dir or new_work_dir(spark, "import-report")
     lines = delivered_csv.read_source_folders(spark, root)
@@ -360,7 +361,7 @@ def import_source_folders(spark: SparkSession, root: str, report_dir: str | None
     delivered_csv.write_rejected_files([portfolio, contacts], f"{report_dir}/rejected_files")
     usable = delivered_csv.delivery_report(lines).where("accepted").groupBy("month_id").agg(F.count_distinct("kind").alias("kinds"))
     months = materialize(delivered_csv.delivered_files(lines).select("month_id").distinct().join(usable, "month_id", "left"), "months")
-    months.where("kinds IS NULL OR kinds < 2").select("month_id").write.mode("overwrite").parquet(f"{report_dir}/incomplete_months")
+    months.where("kinds IS NULL OR kinds < 2").select("month_id").write.parquet(f"{report_dir}/incomplete_months")
     complete = F.broadcast(months.where("kinds = 2").select("month_id"))
     files = delivered_csv.delivered_files(lines, "portfolio").select("file_id", "file_path")
     accounts = cleaning.clean_portfolio(portfolio.rows.join(complete, "month_id", "left_semi"), keep=("file_id",)).join(checked_broadcast(files), "file_id")

@@ -6,10 +6,11 @@ watermark, so a late line (dated before its month or arriving after later
 dates) is always counted; the state is bounded by months x agencies x days
 for the volume and by debtors x status codes for the profile.
 
-Each micro-batch's updated aggregates are written by ``foreachBatch`` into a
-``batch_id=N`` partition of a changelog table, overwriting that partition on
-a replay, so a restarted query (same checkpoint folder) neither loses nor
-double-counts lines. Readers take the newest row per key.
+Each micro-batch's updated aggregates are added by ``foreachBatch`` to a changelog, under
+``batches/batch_id=N``. They are totals, and a replayed batch writes the same ones again, so a
+restarted query (same checkpoint folder) neither loses nor double-counts lines. Every
+SNAPSHOT_EVERY batches the newest row of each key goes to a snapshot; readers take the
+latest snapshot and the batches after it, so what they read doesn't grow with the age of the stream.
 """
 
 from __future__ import annotations
@@ -22,10 +23,15 @@ from reachlens import functions as R
 from reachlens.operators import cleaning
 from reachlens.operators.scopes import report_scopes, roll_up_to_scopes
 from reachlens.session import new_work_dir
-from reachlens.sources import tables
+from reachlens.sources import catalog, tables
 
 VOLUME_KEYS = ["month_id", "agency", "contact_date"]
 PROFILE_KEYS = ["month_id", "tax_id", "status_code"]
+# Columns of the changelogs.
+VOLUME_LOG = "month_id string, agency string, contact_date date, digital long, phone long, batch_id long"
+PROFILE_LOG = ("month_id string, tax_id string, status_code string, n long, "
+               "last_key struct<contact_date: date, time_key: string, status_code: string>, batch_id long")
+SNAPSHOT_EVERY = 50
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -56,29 +62,45 @@ def contact_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _changelog_writer(path: str):
+def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The latest snapshot of a changelog and the batches after it; no rows before the first batch."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batches")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    snapshot = catalog.newest_version(spark, f"{path}/snapshots")
+    upto = int(snapshot.rsplit("=", 1)[1]) if snapshot else -1
+    batches = [f.getPath() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    parts = [b.toString() for b in batches if int(b.getName().split("=", 1)[1]) > upto] + ([snapshot] if snapshot else [])
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+
+
+def _changelog_writer(path: str, keys: list[str], schema: str, snapshot_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        batch.select("*", number).write.mode("append").parquet(f"{path}/batches/batch_id={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            newest = latest(read_changelog(batch.sparkSession, path, schema), keys)
+            newest.select("*", number).write.mode("append").parquet(f"{path}/snapshots/version={batch_id}")
     return write
 
 
-def start_daily_volume(raw_stream: DataFrame, changelog: str, checkpoint: str) -> StreamingQuery:
+def start_daily_volume(raw_stream: DataFrame, changelog: str, checkpoint: str,
+                       snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Start the daily-volume aggregation per (month, agency, day) until the input is drained."""
     contacts = cleaning.clean_contacts(raw_stream).where(F.col("contact_date").isNotNull())
     counts = contacts.groupBy(*VOLUME_KEYS).agg(F.count_if("is_digital").alias("digital"),
                                                F.count_if("is_phone").alias("phone"))
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_changelog_writer(changelog)).trigger(availableNow=True).start())
+            .foreachBatch(_changelog_writer(changelog, VOLUME_KEYS, VOLUME_LOG, snapshot_every)).trigger(availableNow=True).start())
 
 
-def start_contact_profile(raw_stream: DataFrame, changelog: str, checkpoint: str) -> StreamingQuery:
+def start_contact_profile(raw_stream: DataFrame, changelog: str, checkpoint: str,
+                          snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Start the per-(month, debtor, status) counts and latest-line keys until the input is drained."""
     contacts = cleaning.clean_contacts(raw_stream)
     order_key = F.struct(F.col("contact_date"), R.time_key("time_text").alias("time_key"), F.col("status_code"))
     counts = contacts.groupBy(*PROFILE_KEYS).agg(F.count(F.lit(1)).alias("n"), F.max(order_key).alias("last_key"))
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_changelog_writer(changelog)).trigger(availableNow=True).start())
+            .foreachBatch(_changelog_writer(changelog, PROFILE_KEYS, PROFILE_LOG, snapshot_every)).trigger(availableNow=True).start())
 
 
 def latest(changelog: DataFrame, keys) -> DataFrame:
@@ -122,7 +144,7 @@ def streaming_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = contact_stream(spark, tables.table_path(tables_dir, "contact_rows"))
     run_to_end(start_daily_volume(stream, f"{work}/changelog", f"{work}/checkpoint"))
     scopes = report_scopes(cleaning.clean_portfolio(tables.read_portfolio(spark, tables_dir)))
-    return volume_from_changelog(spark.read.parquet(f"{work}/changelog"), scopes)
+    return volume_from_changelog(read_changelog(spark, f"{work}/changelog", VOLUME_LOG), scopes)
 
 
 def streaming_contact_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,4 +152,4 @@ def streaming_contact_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     work = new_work_dir(spark, "stream-profile")
     stream = contact_stream(spark, tables.table_path(tables_dir, "contact_rows"))
     run_to_end(start_contact_profile(stream, f"{work}/changelog", f"{work}/checkpoint"))
-    return profile_from_changelog(spark.read.parquet(f"{work}/changelog"))
+    return profile_from_changelog(read_changelog(spark, f"{work}/changelog", PROFILE_LOG))

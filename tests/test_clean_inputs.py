@@ -31,10 +31,10 @@ def test_first_run_without_a_catalog(spark, folder, tmp_path, monkeypatch):
     store = publish.Store(str(tmp_path))
     first = publish.refresh(spark, folder, store.root).collect()
     assert [tuple(r) for r in first] == [(1, "2026-07", "pass", 1, 1, True)]
-    listed = catalog.read_index_json(spark, store.index)
+    listed = catalog.read_index_json(spark, catalog.newest_version(spark, store.index))
     assert [tuple(r)[:4] for r in listed.collect()] == [("2026-07", "Julho 2026", "01–31 jul/2026", 0)]
-    assert json.loads(spark.read.text(store.index).first().value) == {"meses": [{"id": "2026-07", "label": "Julho 2026", "periodo": "01–31 jul/2026"}]}
-    assert json.loads(spark.read.text(store.summary).first().value)["total_clientes"] == 1
+    assert json.loads(publish.read_index(spark, store)) == {"meses": [{"id": "2026-07", "label": "Julho 2026", "periodo": "01–31 jul/2026"}]}
+    assert json.loads(publish.read_published(spark, store, store.summary, "text").first().value)["total_clientes"] == 1
     monkeypatch.setattr(publish.Refresh, "_stage", lambda *_: pytest.fail("a finished run computed a month again"))
     assert publish.refresh(spark, folder, store.root).collect() == first
 

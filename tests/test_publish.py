@@ -81,13 +81,15 @@ def one_run_state(spark, smallest):
     return sorted(publish.published_state(spark, uninterrupted, initial).collect())
 
 
-# Stops inside a month (1), after its catalog write but before its journal entry (4),
+# Stops inside a month (1), after its journal entry but before the catalog lists it (4),
 # and inside a later month (11).
 @pytest.mark.parametrize("stop_after", [1, 4, 11])
 def test_restart_after_any_stop_equals_one_run(spark, smallest, one_run_state, stop_after):
     store = publish.Store(publish.fresh_store(spark))
     with pytest.raises(publish.RunStopped):
         publish.Refresh(spark, smallest, store.root, stop_after_writes=stop_after).run()
+    visible = publish.read_published(spark, store, store.detail)
+    assert (visible is None) == (stop_after < 4)  # what the stop cut short isn't seen
     publish.Refresh(spark, smallest, store.root).run()
     initial = publish.tables.read_catalog_table(spark, smallest)
     want = one_run_state

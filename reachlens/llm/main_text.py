@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachlens.llm.batches import map_texts, pieces
-from reachlens.llm.dom import Page, parse
+from reachlens.llm.dom import INLINE, Page, parse
 from reachlens.llm.page_samples import Sampler
 
-TRAINING_PAGES = 1_500
-TREES, DEPTH, BINS, RATE = 60, 5, 24, 0.25
+TRAINING_PAGES = 2_000
+TREES, DEPTH, BINS, RATE = 80, 5, 32, 0.25
 
 
 @dataclass
@@ -99,7 +99,7 @@ def element_features(page: Page, odds: dict[str, float]) -> np.ndarray:
         links[p] += links[i]
         stops[p] += stops[i]
     depth, nth, children = [0] * count, [0] * count, [0] * count
-    tag, low, high, above_low, above_high = ([0.0] * count for _ in range(5))
+    tag, low, high, above_low, above_high, part = ([0.0] * count for _ in range(6))
     get = odds.get
     for i, (name, marks) in enumerate(zip(page.tags, page.marks)):
         p = parents[i]
@@ -107,12 +107,14 @@ def element_features(page: Page, odds: dict[str, float]) -> np.ndarray:
         if marks:
             known = [get(m, 0.0) for m in marks]
             low[i], high[i] = min(known), max(known)
+        # what the nearest part with a telling name or tag is
+        part[i] = low[i] + high[i] if marks else 2 * tag[i] if abs(tag[i]) > 1.5 else part[p]
         if i:
             depth[i], nth[i] = depth[p] + 1, children[p]
             children[p] += 1
             above_low[i] = min(above_low[p], low[p], tag[p])
             above_high[i] = max(above_high[p], high[p], tag[p])
-    columns = np.array([size, own, links, stops, depth, nth, children, tag, low, high, above_low, above_high], np.float64)
+    columns = np.array([size, own, links, stops, depth, nth, children, tag, low, high, above_low, above_high, part], np.float64)
     parent = np.array(parents)
     total, beside = columns[0], columns[:, parent]
     return np.vstack([columns, columns[2] / (total + 1), columns[3] / (total + 1), total / (beside[0] + 1), beside[6], beside[2] / (beside[0] + 1)]).T
@@ -122,6 +124,7 @@ def choose(page: Page, scores: np.ndarray) -> list[bool]:
     """Whether each element's own text is main text: the likeliest choice in which the main text begins and ends at most once on each way down.
 
     States from the page down: 0 before the main text, 1 within it, 2 cut from it. An element's score weighs more, the more text is its own.
+    Unnamed inline elements, such as a link within a sentence, go with what holds them.
     """
     count, parents = len(page.tags), page.parents
     weight = [1.0] * count
@@ -129,16 +132,20 @@ def choose(page: Page, scores: np.ndarray) -> list[bool]:
         if element >= 0:
             weight[element] += min(len(text), 400) / 100
     gain = (scores * np.array(weight)).tolist()  # of state 1 over the others
+    follows = [tag in INLINE and not marks for tag, marks in zip(page.tags, page.marks)]
     before, within, cut = [0.0] * count, gain[:], [0.0] * count
     for i in range(count - 1, 0, -1):
         p = parents[i]
+        if follows[i]:
+            before[p], within[p], cut[p] = before[p] + before[i], within[p] + within[i], cut[p] + cut[i]
+            continue
         before[p] += max(before[i], within[i])
         within[p] += max(within[i], cut[i])
     state = [0] * count
     state[0] = int(within[0] > before[0])
     for i in range(1, count):
         above = state[parents[i]]
-        state[i] = int(within[i] > before[i]) if above == 0 else 2 - int(within[i] >= cut[i]) if above == 1 else 2
+        state[i] = above if follows[i] else int(within[i] > before[i]) if above == 0 else 2 - int(within[i] >= cut[i]) if above == 1 else 2
     return [s == 1 for s in state]
 
 
@@ -148,7 +155,7 @@ class Extractor:
     trees: Trees
 
     def extract(self, sources: list[str]) -> list[str]:
-        """Main text of each page: white space becomes one space, also between blocks; '' if there is none."""
+        """Main text of each page: white space becomes one space, also between blocks; '' if there is none. A source without elements is all text."""
         pages = [parse(s) for s in sources]
         if not pages:
             return []
@@ -156,7 +163,7 @@ class Extractor:
         scores = np.split(self.trees.score(np.vstack(features)), np.cumsum([len(f) for f in features])[:-1])
         out = []
         for page, score in zip(pages, scores):
-            kept = choose(page, score)
+            kept = choose(page, score) if len(page.tags) > 1 else [True]
             out.append(" ".join("".join([text for element, text in page.texts if element < 0 or kept[element]]).split()))
         return out
 

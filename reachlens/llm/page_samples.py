@@ -50,7 +50,8 @@ class Sampler:
         if kind == "form":
             return start + "".join(f"<label>{self.words(1, 4)}</label><input><button>{self.words(1, 2)}</button>" for _ in range(self.random.randint(1, 3))) + end
         if kind in ("comments", "sidebar"):
-            return start + f"<h3>{self.words(1, 3)}</h3>" + "".join(f"<div><p>{self.words(3, 60)}</p></div>" for _ in range(self.random.randint(1, 5))) + end
+            entry = self.random.choice(("<div><p>{}</p></div>", "<p>{}</p>", "<div>{}</div>"))
+            return start + f"<h3>{self.words(1, 3)}</h3>" + "".join(entry.format(self.words(3, 60)) for _ in range(self.random.randint(1, 5))) + end
         return start + self.random.choice(("{}", "<p>{}</p>", "<span>{}</span>", "{} <a href='#'>more</a>")).format(self.words(1, 40)) + end
 
     def block(self) -> str:
@@ -67,6 +68,8 @@ class Sampler:
         for _ in range(pick.choice((0, 0, 1, 2))):
             inner.insert(pick.randint(0, len(inner)), self.extra(pick.choice([k for k in kinds if k not in ("header", "footer", "menu")])))
         title = f"<h1>{self.words(1, 9)}</h1>" if pick.random() < 0.8 else ""
+        if title and pick.random() < 0.3:
+            title = f"<header>{title}</header>"
         main = start + title + "".join(inner) + end
         before = "".join(self.extra(k) for k in pick.sample(kinds, pick.randint(0, 4)))
         after = "".join(self.extra(k) for k in pick.sample(kinds, pick.randint(0, 4)))

@@ -18,7 +18,10 @@ def test_held_out_pages():
 def test_pages(spark):
     article = "<article><h1>Title &amp; more</h1><p>One <b>bo</b>ld\n  text<br>here<p>Two<div class='comments'><p>I disagree</p></div></article>"
     page = f"<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav><div class=ad>Buy now</div>{article}<footer>(c)</footer></body></html>"
-    rows = [(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", page[: page.index("<footer")]), (5, "u", "<nav><a>x</a></nav><" + "<div>" * 20_000)]
+    rows = [(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", page[: page.index("<footer")]), (5, "u", "<nav><a>x</a></nav><" + "<div>" * 20_000),
+            (6, "u", "No elements &amp; no\nmarkup"),
+            (7, "u", "<main><article><header><h1>Big news</h1></header><p>It rained, and it went on for a while.</p><section id=comments><p>Nice post</p></section><footer>Share</footer></article></main>")]
     out = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     want = "Title & more One bold text here Two"
     assert out[1] == out[4] == want and out[2] == out[3] == ""
+    assert out[6] == "No elements & no markup" and out[7] == "Big news It rained, and it went on for a while."

@@ -1,15 +1,15 @@
 """Find training documents that hold benchmark items, copied, edited or paraphrased.
 
-Five-word rows of the items are counted over the whole corpus, and in every stretch of an item the rarest one becomes a
-seed, so that common phrases don't lead to candidates while any seven words left intact do. Where a document
-holds a seed, the item is aligned with the words around it by the Smith-Waterman algorithm, which
-forgives words that were changed, dropped or put in.
+An item that scores high enough keeps a known number of its neighbouring word pairs intact, wherever the changes
+fall. Its pairs are counted over the whole corpus; the commonest are left out as seeds, but never so many that a passage to be found
+could hold too few of the others. Where a document holds enough seeds close together, the item is aligned with the words
+around them by the Smith-Waterman algorithm, which forgives words that were changed, dropped or put in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from reachlens.llm.batches import map_texts, pieces, text_bytes
 from reachlens.llm.words import PLAIN_WORD_BYTES, Words
 
-ROW_WORDS = 5
-STRETCH = 3  # of this many neighbouring rows, one is a seed
+SHORTEST = 5  # words of the shortest item searched for
 PENALTY = 0.5  # for a word changed, dropped or put in; a matching word counts 1
 SIMILARITY = 0.8  # share of an item's words that must be intact
+ROUNDING = 1e-4  # by which scores may be off
 # Items are searched for in blocks, each of which goes to every task: at most about so many characters of items, in 40 MB.
 BLOCK_CHARS = 4_000_000
 
@@ -35,45 +35,68 @@ def _plain_words(texts: list[bytes]) -> Words:
 
 @dataclass
 class Block:
-    """Some benchmark items: their ids, and the words, rows and seeds of all, each with the number of its item."""
+    """Some benchmark items: their ids, and the words and seeds of all, each with the number of its item."""
 
     ids: list
     words: np.ndarray
     first: np.ndarray
-    rows: np.ndarray  # sorted hashes of five-word rows
+    least: np.ndarray  # score from which on an item counts as found
+    wanted: np.ndarray  # seeds that a passage with this score holds at least
+    pairs: bool  # seeds are pairs of words, or else single words
+    rows: np.ndarray  # sorted hashes of the seeds
     item: np.ndarray
     place: np.ndarray
 
     @staticmethod
-    def of(ids: list, texts: list[bytes]) -> Block:
+    def of(ids: list, texts: list[bytes], similarity: float) -> Block:
+        """All word pairs as seeds, or all words if the limit is so low that no pair need be intact."""
         words = _plain_words(texts)
-        hashes, whole = words.rows(ROW_WORDS)
-        at = np.flatnonzero(whole)
+        sizes = np.diff(words.first)
+        least = (1 - (1 + PENALTY) * (1 - similarity)) * sizes
+        searched = sizes >= SHORTEST
+        # Every gap between intact words costs PENALTY, and so many gaps leave the fewest pairs.
+        gaps = np.floor((sizes - least) / PENALTY + ROUNDING)
+        wanted = np.ceil(least + PENALTY * gaps - ROUNDING) - gaps - 1
+        pairs = bool((wanted[searched] >= 1).all())
+        if not pairs:
+            wanted = np.maximum(np.ceil(least - ROUNDING), 1)
+        hashes, whole = words.rows(1 + pairs)
+        at = np.flatnonzero(whole & searched[words.text])
         at = at[np.argsort(hashes[at], kind="stable")]
-        return Block(ids, words.hashes, words.first, hashes[at], words.text[at], at - words.first[words.text[at]])
+        return Block(ids, words.hashes, words.first, least, wanted.astype(np.int64), pairs, hashes[at], words.text[at], at - words.first[words.text[at]])
 
-    def hits(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (position in ``rows``, position in the block's rows) with equal hashes."""
+    def rows_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """What may be a seed in other texts: positions and hashes."""
+        hashes, whole = words.rows(1 + self.pairs)
+        at = np.flatnonzero(whole)
+        return at, hashes[at]
+
+    def known(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``rows`` whose hash a seed has, and the first such seed of each."""
+        if not len(self.rows):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         low = np.searchsorted(self.rows, rows)
-        maybe = np.flatnonzero(self.rows[np.minimum(low, len(self.rows) - 1)] == rows) if len(self.rows) else np.zeros(0, np.int64)
-        low = low[maybe]
-        many = np.searchsorted(self.rows, rows[maybe], "right") - low
+        found = np.flatnonzero(self.rows[np.minimum(low, len(self.rows) - 1)] == rows)
+        return found, low[found]
+
+    def hits(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (position in ``rows``, seed) with equal hashes."""
+        found, low = self.known(rows)
+        many = np.searchsorted(self.rows, rows[found], "right") - low
         ahead = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        return np.repeat(maybe, many), np.repeat(low, many) + ahead
-
-    def with_seeds(self, counts: np.ndarray) -> Block:
-        """Keep the rarest row of every stretch of an item; ``counts`` has each row's number in the corpus."""
-        order = np.lexsort((self.place, self.item))
-        item, count = self.item[order], counts[order]
-        chosen = np.zeros(len(order), np.bool_)
-        for n in range(min(STRETCH, len(order)), 0, -1):  # shorter stretches only for items that have no longer one
-            windows = np.lib.stride_tricks.sliding_window_view(count, n)
-            whole = np.flatnonzero(item[: len(item) - n + 1] == item[n - 1:])
-            if n < STRETCH:
-                whole = whole[~np.isin(item[whole], item[chosen])]
-            chosen[whole + windows[whole].argmin(1)] = True
-        kept = np.sort(order[chosen])
-        return Block(self.ids, self.words, self.first, self.rows[kept], self.item[kept], self.place[kept])
+        return np.repeat(found, many), np.repeat(low, many) + ahead
+
+    def without_common(self, counts: np.ndarray) -> Block:
+        """Leave out each item's commonest seeds, half as many as a passage to be found holds; ``counts`` has each seed's number in the corpus.
+
+        Such a passage still holds the other half.
+        """
+        order = np.lexsort((-counts, self.item))
+        item = self.item[order]
+        rank = np.arange(len(item)) - np.searchsorted(item, item)
+        left_out = self.wanted // 2
+        kept = np.sort(order[rank >= left_out[item]])
+        return replace(self, wanted=self.wanted - left_out, rows=self.rows[kept], item=self.item[kept], place=self.place[kept])
 
 
 def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,17 +120,14 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, stop
 
 
-def find_in(texts: list[bytes], block: Block, similarity: float = SIMILARITY) -> list[tuple[int, int, float, int, int]]:
+def find_in(texts: list[bytes], block: Block) -> list[tuple[int, int, float, int, int]]:
     """Items found in the texts: (text, item, score, first word, word behind the last), the best place of each pair.
 
-    The score is the alignment's, over the item's number of words. It must reach that of an item of which all words but the share
-    ``similarity`` were changed.
+    The score is the alignment's, over the item's number of words.
     """
-    lowest = 1 - (1 + PENALTY) * (1 - similarity)
     words = _plain_words(texts)
-    rows, whole = words.rows(ROW_WORDS)
-    at = np.flatnonzero(whole)
-    hit, seed = block.hits(rows[at])
+    at, rows = block.rows_of(words)
+    hit, seed = block.hits(rows)
     if not len(hit):
         return []
     text, item = words.text[at[hit]], block.item[seed]
@@ -118,7 +138,10 @@ def find_in(texts: list[bytes], block: Block, similarity: float = SIMILARITY) ->
     slack = 8 + sizes[item] // 4
     new = np.ones(len(text), np.bool_)
     new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > slack[1:])
-    last = np.append(np.flatnonzero(new)[1:], len(text)) - 1
+    new = np.flatnonzero(new)
+    last = np.append(new[1:], len(text)) - 1
+    enough = last - new + 1 >= block.wanted[item[new]]
+    new, last = new[enough], last[enough]
     text, item, slack, low, high = text[new], item[new], slack[new], begin[new], begin[last]
     low = words.first[text] + np.maximum(low - slack, 0)
     high = np.minimum(words.first[text] + high + sizes[item] + slack, words.first[text + 1])
@@ -135,7 +158,7 @@ def find_in(texts: list[bytes], block: Block, similarity: float = SIMILARITY) ->
             items[r, : sizes[item[c]]] = block.words[block.first[item[c]]: block.first[item[c] + 1]]
             passages[r, : high[c] - low[c]] = words.hashes[low[c]: high[c]]
         best, stop = align(items, passages)
-        good = np.flatnonzero(best >= lowest * sizes[item[own]] - 1e-4)
+        good = np.flatnonzero(best >= block.least[item[own]] - ROUNDING)
         if len(good):
             back = align(items[good, ::-1], passages[good, ::-1])[1]
             for g, b in zip(good, back):
@@ -147,39 +170,40 @@ def find_in(texts: list[bytes], block: Block, similarity: float = SIMILARITY) ->
 
 
 def _corpus_counts(docs: DataFrame, block: Block) -> np.ndarray:
-    """How often each of the block's rows occurs in all texts."""
+    """How often each of the block's seeds occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(block.rows), np.int64)
         for batch in batches:
             texts = text_bytes(batch.column(0))
             for a, b in pieces(texts):
-                rows, whole = _plain_words(texts[a:b]).rows(ROW_WORDS)
-                total += np.bincount(block.hits(rows[whole])[1], minlength=len(total))
+                _, rows = block.rows_of(_plain_words(texts[a:b]))
+                total += np.bincount(block.known(rows)[1], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["row", "n"])
 
     counts = np.zeros(len(block.rows), np.int64)
     for row in map_texts(docs.select("text"), count, "row long, n long").groupBy("row").agg(F.sum("n").alias("n")).toLocalIterator():
         counts[row["row"]] = row["n"]
-    return counts
+    return counts[np.searchsorted(block.rows, block.rows)]  # equal seeds were counted at the first of them
 
 
-def _blocks(docs: DataFrame, items: DataFrame) -> Iterator[Block]:
-    """The items in blocks of bounded size, with seeds chosen by their number in the corpus."""
+def _blocks(docs: DataFrame, items: DataFrame, similarity: float) -> Iterator[Block]:
+    """The items in blocks of bounded size, without their commonest seeds."""
     items = items.select("item_id", "text").where("text IS NOT NULL").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = 1 + total // BLOCK_CHARS
     for k in range(count):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).collect()
-        block = Block.of([r["item_id"] for r in rows], [r["text"].encode() for r in rows])
+        block = Block.of([r["item_id"] for r in rows], [r["text"].encode() for r in rows], similarity)
         if len(block.rows):
-            yield block.with_seeds(_corpus_counts(docs, block))
+            yield block.without_common(_corpus_counts(docs, block))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Every pair of a document and a benchmark item that it holds.
 
+    A document holds an item if its score reaches that of an item of which all words but the share ``similarity`` were changed.
     Returns doc_id, item_id, score (of the alignment, 1: word for word), first_word and last_word (exclusive) of the
     passage. Case and ASCII punctuation don't count. Items of fewer than five words are too common to tell
     and are not searched for; null texts hold nothing. Items of any number are taken in blocks of
@@ -189,12 +213,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
                            T.StructField("first_word", T.LongType()), T.StructField("last_word", T.LongType())])
     kind = to_arrow_type(schema["item_id"].dataType)
     out = docs.sparkSession.createDataFrame([], schema)
-    for block in _blocks(docs, items):
+    for block in _blocks(docs, items, similarity):
 
         def find(batches: Iterator[pa.RecordBatch], block: Block = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = text_bytes(batch.column(1))
-                found = [(a + t, *rest) for a, b in pieces(texts) for t, *rest in find_in(texts[a:b], block, similarity)]
+                found = [(a + t, *rest) for a, b in pieces(texts) for t, *rest in find_in(texts[a:b], block)]
                 text, item, score, start, stop = zip(*found) if found else [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text, pa.int64())), pa.array([block.ids[i] for i in item], kind), pa.array(score, pa.float64()),
@@ -207,14 +231,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 def drop_leaked(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs``, whatever its columns, without the rows whose text holds a benchmark item."""
     at, out = docs.columns.index("text"), docs
-    for block in _blocks(docs, items):
+    for block in _blocks(docs, items, similarity):
 
         def keep(batches: Iterator[pa.RecordBatch], block: Block = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = text_bytes(batch.column(at))
                 clean = np.ones(len(texts), np.bool_)
                 for a, b in pieces(texts):
-                    clean[[a + found[0] for found in find_in(texts[a:b], block, similarity)]] = False
+                    clean[[a + found[0] for found in find_in(texts[a:b], block)]] = False
                 yield batch.filter(pa.array(clean))
 
         out = map_texts(out, keep, docs.schema)

@@ -39,3 +39,17 @@ def test_place_and_blocks(spark, monkeypatch):
     bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
     docs = spark.createDataFrame([(k, " ".join(["zz"] * k + w + ["yy"])) for k, w in enumerate(items)], "doc_id long, text string")
     assert {(r.doc_id, r.item_id, r.score, r.first_word, r.last_word) for r in decontaminate.find_leaks(docs, bench).collect()} == {(k, k, 1.0, k, k + 12) for k in range(9)}
+
+
+def test_short_items_with_changes_spread_evenly(spark):
+    """One word in five may be changed, even if no five neighbouring ones stay."""
+    items = [words(n) for n in range(10, 21) for _ in range(3)]
+    rows = []
+    for k, item in enumerate(items):
+        copy, changes = list(item), len(item) // 5
+        for j in range(changes):
+            copy[(j + 1) * len(item) // (changes + 1)] = "changed"
+        rows.append((k, " ".join(words(40) + copy + words(40))))
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(len(items))}

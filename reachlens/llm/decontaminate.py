@@ -41,6 +41,7 @@ class Block:
     words: np.ndarray
     first: np.ndarray
     least: np.ndarray  # score from which on an item counts as found
+    slack: np.ndarray  # words that may be put in or dropped with this score
     wanted: np.ndarray  # seeds that a passage with this score holds at least
     pairs: bool  # seeds are pairs of words, or else single words
     rows: np.ndarray  # sorted hashes of the seeds
@@ -55,7 +56,7 @@ class Block:
         least = (1 - (1 + PENALTY) * (1 - similarity)) * sizes
         searched = sizes >= SHORTEST
         # Every gap between intact words costs PENALTY, and so many gaps leave the fewest pairs.
-        gaps = np.floor((sizes - least) / PENALTY + ROUNDING)
+        gaps = np.floor((sizes - least) / PENALTY + ROUNDING).astype(np.int64)
         wanted = np.ceil(least + PENALTY * gaps - ROUNDING) - gaps - 1
         pairs = bool((wanted[searched] >= 1).all())
         if not pairs:
@@ -63,7 +64,7 @@ class Block:
         hashes, whole = words.rows(1 + pairs)
         at = np.flatnonzero(whole & searched[words.text])
         at = at[np.argsort(hashes[at], kind="stable")]
-        return Block(ids, words.hashes, words.first, least, wanted.astype(np.int64), pairs, hashes[at], words.text[at], at - words.first[words.text[at]])
+        return Block(ids, words.hashes, words.first, least, gaps, wanted.astype(np.int64), pairs, hashes[at], words.text[at], at - words.first[words.text[at]])
 
     def rows_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """What may be a seed in other texts: positions and hashes."""
@@ -135,7 +136,7 @@ def find_in(texts: list[bytes], block: Block) -> list[tuple[int, int, float, int
     sizes = np.diff(block.first)
     order = np.lexsort((begin, item, text))
     text, item, begin = text[order], item[order], begin[order]
-    slack = 8 + sizes[item] // 4
+    slack = block.slack[item]
     new = np.ones(len(text), np.bool_)
     new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > slack[1:])
     new = np.flatnonzero(new)

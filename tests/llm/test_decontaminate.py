@@ -53,3 +53,13 @@ def test_short_items_with_changes_spread_evenly(spark):
     bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
     found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(len(items))}
+
+
+def test_text_put_into_an_item(spark):
+    """An item may be interrupted by up to 0.6 of its length."""
+    items = [words(n) for n in (20, 40, 100, 100, 300)]
+    rows = [(k, " ".join(words(50) + w[: len(w) // 2] + words(put_in) + w[len(w) // 2:] + words(50)))
+            for k, (w, put_in) in enumerate(zip(items, (12, 24, 43, 60, 180)))]
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(len(items))}

@@ -8,6 +8,7 @@ around them by the Smith-Waterman algorithm, which forgives words that were chan
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from reachlens.llm.batches import map_texts, pieces, text_bytes
 from reachlens.llm.words import PLAIN_WORD_BYTES, Words
 
-SHORTEST = 5  # words of the shortest item searched for
+EDITED = 5  # words of the shortest item that may be edited; shorter ones must be intact
 PENALTY = 0.5  # for a word changed, dropped or put in; a matching word counts 1
 SIMILARITY = 0.8  # share of an item's words that must be intact
 ROUNDING = 1e-4  # by which scores may be off
@@ -29,8 +30,14 @@ ROUNDING = 1e-4  # by which scores may be off
 BLOCK_CHARS = 4_000_000
 
 
+# Scripts written without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Tai, Balinese, Chinese, Japanese, Yi, Javanese.
+_SPACELESS = re.compile("[\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u2e80-\ua4cf\ua980-\ua9ff\uaa60-\uaadf"
+                        "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
+
 def _plain_words(texts: list[bytes]) -> Words:
-    return Words([t.lower() for t in texts], PLAIN_WORD_BYTES)
+    """Words without regard to case and ASCII punctuation; each character of a script without spaces is one."""
+    return Words([t.lower() if t.isascii() else _SPACELESS.sub(r" \g<0> ", t.lower().decode()).encode() for t in texts], PLAIN_WORD_BYTES)
 
 
 @dataclass
@@ -43,34 +50,34 @@ class Block:
     least: np.ndarray  # score from which on an item counts as found
     slack: np.ndarray  # words that may be put in or dropped with this score
     wanted: np.ndarray  # seeds that a passage with this score holds at least
-    pairs: bool  # seeds are pairs of words, or else single words
+    kinds: list[int]  # how many words the seeds have
     rows: np.ndarray  # sorted hashes of the seeds
     item: np.ndarray
     place: np.ndarray
 
     @staticmethod
     def of(ids: list, texts: list[bytes], similarity: float) -> Block:
-        """All word pairs as seeds, or all words if the limit is so low that no pair need be intact."""
+        """All word pairs are seeds, or all words of an item of which no pair need be intact."""
         words = _plain_words(texts)
         sizes = np.diff(words.first)
-        least = (1 - (1 + PENALTY) * (1 - similarity)) * sizes
-        searched = sizes >= SHORTEST
+        least = np.where(sizes < EDITED, 1, 1 - (1 + PENALTY) * (1 - similarity)) * sizes
         # Every gap between intact words costs PENALTY, and so many gaps leave the fewest pairs.
         gaps = np.floor((sizes - least) / PENALTY + ROUNDING).astype(np.int64)
         wanted = np.ceil(least + PENALTY * gaps - ROUNDING) - gaps - 1
-        pairs = bool((wanted[searched] >= 1).all())
-        if not pairs:
-            wanted = np.maximum(np.ceil(least - ROUNDING), 1)
-        hashes, whole = words.rows(1 + pairs)
-        at = np.flatnonzero(whole & searched[words.text])
-        at = at[np.argsort(hashes[at], kind="stable")]
-        return Block(ids, words.hashes, words.first, least, gaps, wanted.astype(np.int64), pairs, hashes[at], words.text[at], at - words.first[words.text[at]])
-
-    def rows_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """What may be a seed in other texts: positions and hashes."""
-        hashes, whole = words.rows(1 + self.pairs)
-        at = np.flatnonzero(whole)
-        return at, hashes[at]
+        kind = np.where(wanted >= 1, 2, 1)
+        wanted = np.where(kind == 2, wanted, np.maximum(np.ceil(least - ROUNDING), 1)).astype(np.int64)
+        block = Block(ids, words.hashes, words.first, least, gaps, wanted, np.unique(kind[sizes > 0]).tolist(), *[np.zeros(0, np.uint64)] * 3)
+        at, hashes, kinds = block.rows_of(words)
+        own = np.flatnonzero(kinds == kind[words.text[at]])
+        own = own[np.argsort(hashes[own], kind="stable")]
+        at = at[own]
+        return replace(block, rows=hashes[own], item=words.text[at], place=at - words.first[words.text[at]])
+
+    def rows_of(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What may be a seed in a text: position, hash and number of words."""
+        found = [(np.flatnonzero(whole), hashes[whole], np.full(whole.sum(), n)) for n in self.kinds for hashes, whole in [words.rows(n)]]
+        at, hashes, kinds = zip(*found) if found else [[np.zeros(0, np.int64)]] * 3
+        return np.concatenate(at), np.concatenate(hashes), np.concatenate(kinds)
 
     def known(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``rows`` whose hash a seed has, and the first such seed of each."""
@@ -127,7 +134,7 @@ def find_in(texts: list[bytes], block: Block) -> list[tuple[int, int, float, int
     The score is the alignment's, over the item's number of words.
     """
     words = _plain_words(texts)
-    at, rows = block.rows_of(words)
+    at, rows, _ = block.rows_of(words)
     hit, seed = block.hits(rows)
     if not len(hit):
         return []
@@ -178,7 +185,7 @@ def _corpus_counts(docs: DataFrame, block: Block) -> np.ndarray:
         for batch in batches:
             texts = text_bytes(batch.column(0))
             for a, b in pieces(texts):
-                _, rows = block.rows_of(_plain_words(texts[a:b]))
+                _, rows, _ = block.rows_of(_plain_words(texts[a:b]))
                 total += np.bincount(block.known(rows)[1], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["row", "n"])
@@ -206,8 +213,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 
     A document holds an item if its score reaches that of an item of which all words but the share ``similarity`` were changed.
     Returns doc_id, item_id, score (of the alignment, 1: word for word), first_word and last_word (exclusive) of the
-    passage. Case and ASCII punctuation don't count. Items of fewer than five words are too common to tell
-    and are not searched for; null texts hold nothing. Items of any number are taken in blocks of
+    passage. Case and ASCII punctuation don't count. Each character of a script without
+    spaces counts as a word. Items of fewer than EDITED words are found only word for word, a one-word item wherever the word stands.
+    Null texts hold nothing. Items of any number are taken in blocks of
     BLOCK_CHARS, each searched for in all documents, so neither side is ever shuffled.
     """
     schema = T.StructType([docs.schema["doc_id"], items.schema["item_id"], T.StructField("score", T.DoubleType()),

@@ -63,3 +63,12 @@ def test_text_put_into_an_item(spark):
     bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
     found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(len(items))}
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Kbqz", "red vgh", "four little words here", "今天天气很好我们一起去公园散步吧", "วันนี้อากาศดีมาก", "東京"]
+    texts = ["a kbqz, b", "the red vgh", "red or vgh", "So: four little words here.", "four little other words here", "他说今天天气很好我们一起去花园散步吧然后走了",
+             "เขาบอกว่าวันนี้อากาศดีมากครับ", "私は東京に住む", "東の京"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (3, 2), (5, 3), (6, 4), (7, 5)}

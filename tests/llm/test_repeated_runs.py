@@ -30,3 +30,17 @@ def test_white_space_and_repeats_within_a_text(spark):
     rows = [(1, f"{passage}\n{middle}\n{passage}\nend"), (2, f"{passage} tail"), (3, passage)]
     out = {r.doc_id: r.text for r in drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert out == {1: f"{passage}\n{middle}\nend", 2: "tail", 3: ""}
+
+
+def test_a_shorter_earlier_match_hides_nothing(spark):
+    """Document 1 of three holds a part of a passage, 2 and 3 all of it."""
+    rows, expected = [], {}
+    for k in range(60):
+        passage, part = words(PICK.choice((50, 60, 90))), PICK.choice((30, 40, 45))
+        at = PICK.randint(0, len(passage) - part)
+        for i, copy in enumerate((passage[at: at + part], passage, passage)):
+            before, after = words(30), words(30)
+            rows.append((1000 * i + k, " ".join(before + copy + after)))
+            expected[1000 * i + k] = before + (copy if i < 2 else []) + after
+    out = {r.doc_id: r.text.split() for r in drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == expected

@@ -10,7 +10,9 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
 _TOKEN = re.compile(r"[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template textarea title svg iframe object select".split())
+HIDDEN = frozenset("noscript template svg object select".split())  # elements whose text is left out
+# Elements that hold no others, and whose text is left out, with their end tags.
+_RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>]|\Z)", re.I | re.A) for name in "script style textarea title iframe".split()}
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # An element of the first kind ends open ones of the second, up to the given border.
 _ENDS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "tr": (("tr",), ("table",)),
@@ -29,19 +31,20 @@ class Page:
 
 def parse(source: str) -> Page:
     """Read a page, however broken: missing end tags are supplied, stray ones ignored, a cut-off page ends where it ends."""
-    page, stack, at, lower = Page(), [0], 0, None
+    page, at = Page(), 0
     tags, texts = page.tags, page.texts
+    stack, names = [0], ["#page"]  # the open elements' numbers, -1 for hidden ones and those in them, and tags
 
-    def close(names: tuple[str, ...], borders: tuple[str, ...]) -> None:
+    def close(wanted: tuple[str, ...], borders: tuple[str, ...]) -> None:
         for k in range(len(stack) - 1, max(0, len(stack) - 200), -1):
-            if tags[stack[k]] in names:
-                del stack[k:]
+            if names[k] in wanted:
+                del stack[k:], names[k:]
                 return
-            if tags[stack[k]] in borders:
+            if names[k] in borders:
                 return
 
     while match := _TAG.search(source, at):
-        if match.start() > at:
+        if match.start() > at and stack[-1] >= 0:
             texts.append((stack[-1], html.unescape(source[at: match.start()])))
         at = match.end()
         name = match[2] or match[5]
@@ -54,21 +57,26 @@ def parse(source: str) -> Page:
             close((name,), () if name not in INLINE else ("article", "section", "div", "table"))
             continue
         if name not in VOID:
-            if name in HIDDEN:
-                lower = lower if lower is not None else source.lower()
-                end = lower.find("</" + name, at)
-                at = len(source) if end < 0 else end
+            attributes = match[3] or match[6] or ""
+            if attributes.endswith("/") and (name == "svg" or "svg" in names[-200:]):
                 continue
-            if name not in INLINE:
+            if name in _RAW_ENDS:
+                end = _RAW_ENDS[name].search(source, at)
+                at = end.start() if end else len(source)
+                continue
+            if name not in INLINE and name not in HIDDEN and stack[-1] >= 0:
                 close(("p",), ("div", "article", "section", "td", "li", "blockquote", "button", "body"))
             if name in _ENDS:
                 close(*_ENDS[name])
-            attributes = match[3] or match[6]
+            names.append(name)
+            if name in HIDDEN or stack[-1] < 0:
+                stack.append(-1)
+                continue
             marks = [t for a in _ATTRIBUTE.finditer(attributes) for t in _TOKEN.findall((a[2] or a[3] or a[4] or "").lower())] if attributes else ()
             page.parents.append(stack[-1])
             stack.append(len(tags))
             tags.append(name)
             page.marks.append(tuple(marks))
-    if at < len(source):
+    if at < len(source) and stack[-1] >= 0:
         texts.append((stack[-1], html.unescape(source[at:])))
     return page

@@ -25,3 +25,14 @@ def test_pages(spark):
     want = "Title & more One bold text here Two"
     assert out[1] == out[4] == want and out[2] == out[3] == ""
     assert out[6] == "No elements & no markup" and out[7] == "Big news It rained, and it went on for a while."
+
+
+def test_hidden_elements_end_where_they_should():
+    def text(source):
+        return " ".join("".join(t for _, t in parse(source).texts).split())
+
+    assert text("<p>a <svg width='1'/> b</p><p>c</p>") == "a b c"
+    assert text("<div>a<select><option>no</div><p>b</p><div><object data=x>no</div>c") == "a b c"
+    assert text("<p>a <svg><style/><g><text>no</text></g></svg> b<SCRIPT>'</p>'</Script > c</p>") == "a b c"
+    assert text("İİİİİİİİİİ<script>no</script>a<script>no</SCRIPT>b") == "İİİİİİİİİİ a b"
+    assert text("<p>a<object><p>no</p></object> b</p><script>cut off") == "a b"

@@ -34,14 +34,17 @@ def parse(source: str) -> Page:
     page, at = Page(), 0
     tags, texts = page.tags, page.texts
     stack, names = [0], ["#page"]  # the open elements' numbers, -1 for hidden ones and those in them, and tags
+    places: dict[str, list[int]] = {}  # where each tag stands in the stack
+
+    def nearest(wanted: tuple[str, ...]) -> int:
+        return max([places[name][-1] for name in wanted if places.get(name)], default=0)
 
     def close(wanted: tuple[str, ...], borders: tuple[str, ...]) -> None:
-        for k in range(len(stack) - 1, max(0, len(stack) - 200), -1):
-            if names[k] in wanted:
-                del stack[k:], names[k:]
-                return
-            if names[k] in borders:
-                return
+        k = nearest(wanted)
+        if k > nearest(borders):
+            for name in names[k:]:
+                places[name].pop()
+            del stack[k:], names[k:]
 
     while match := _TAG.search(source, at):
         if match.start() > at and stack[-1] >= 0:
@@ -58,7 +61,7 @@ def parse(source: str) -> Page:
             continue
         if name not in VOID:
             attributes = match[3] or match[6] or ""
-            if attributes.endswith("/") and (name == "svg" or "svg" in names[-200:]):
+            if attributes.endswith("/") and (name == "svg" or places.get("svg")):
                 continue
             if name in _RAW_ENDS:
                 end = _RAW_ENDS[name].search(source, at)
@@ -68,6 +71,7 @@ def parse(source: str) -> Page:
                 close(("p",), ("div", "article", "section", "td", "li", "blockquote", "button", "body"))
             if name in _ENDS:
                 close(*_ENDS[name])
+            places.setdefault(name, []).append(len(names))
             names.append(name)
             if name in HIDDEN or stack[-1] < 0:
                 stack.append(-1)

@@ -36,3 +36,8 @@ def test_hidden_elements_end_where_they_should():
     assert text("<p>a <svg><style/><g><text>no</text></g></svg> b<SCRIPT>'</p>'</Script > c</p>") == "a b c"
     assert text("İİİİİİİİİİ<script>no</script>a<script>no</SCRIPT>b") == "İİİİİİİİİİ a b"
     assert text("<p>a<object><p>no</p></object> b</p><script>cut off") == "a b"
+
+
+def test_end_tags_behind_many_open_elements():
+    page = parse("<div>" + "<font>x" * 500 + "</div><p>after</p>")
+    assert page.tags[-1] == "p" and page.parents[-1] == 0

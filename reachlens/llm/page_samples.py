@@ -7,6 +7,7 @@ have, in many layouts and under the names that sites give them, and each part is
 from __future__ import annotations
 
 import random
+import re
 
 # Names of page parts in class and id attributes, and the elements that hold them.
 PARTS = {
@@ -20,6 +21,7 @@ PARTS = {
     "comments": (("section", "div", "ol"), "comments comment-list responses discussion comment replies reader-comments".split()),
     "share": (("div", "ul"), "share social sharing follow tags author-box pagination".split()),
 }
+BARE = 0.2  # share of pages whose main text has no element around it
 MAIN = (("article", "main", "div", "section"), "article content post entry entry-content article-body story main post-content text page-content body".split())
 
 
@@ -52,7 +54,10 @@ class Sampler:
         if kind in ("comments", "sidebar"):
             entry = self.random.choice(("<div><p>{}</p></div>", "<p>{}</p>", "<div>{}</div>"))
             return start + f"<h3>{self.words(1, 3)}</h3>" + "".join(entry.format(self.words(3, 60)) for _ in range(self.random.randint(1, 5))) + end
-        return start + self.random.choice(("{}", "<p>{}</p>", "<span>{}</span>", "{} <a href='#'>more</a>")).format(self.words(1, 40)) + end
+        inner = self.random.choice(("{}", "<p>{}</p>", "<span>{}</span>", "{} <a href='#'>more</a>"))
+        if start.startswith("<p "):  # a paragraph would end this one and stand beside it
+            inner = inner.replace("<p>{}</p>", "{}")
+        return start + inner.format(self.words(1, 40)) + end
 
     def block(self) -> str:
         text, kind = self.words(1, self.random.choice((5, 40, 120))), self.random.random()
@@ -71,6 +76,8 @@ class Sampler:
         if title and pick.random() < 0.3:
             title = f"<header>{title}</header>"
         main = start + title + "".join(inner) + end
+        if pick.random() < BARE:
+            main = "".join(part if ' role="out"' in part[: part.find(">")] else re.sub(r"^<(\w+)", r'<\1 role="in"', part) for part in (title, *inner))
         before = "".join(self.extra(k) for k in pick.sample(kinds, pick.randint(0, 4)))
         after = "".join(self.extra(k) for k in pick.sample(kinds, pick.randint(0, 4)))
         wrap = pick.choice((("", ""), ("", ""), ('<div id="page">', "</div>"), ('<div class="container">', "</div>"), ("<div><div>", "</div></div>")))

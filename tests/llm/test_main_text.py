@@ -41,3 +41,13 @@ def test_hidden_elements_end_where_they_should():
 def test_end_tags_behind_many_open_elements():
     page = parse("<div>" + "<font>x" * 500 + "</div><p>after</p>")
     assert page.tags[-1] == "p" and page.parents[-1] == 0
+
+
+def test_articles_directly_in_the_body():
+    sampler, right = Sampler(5), 0
+    for _ in range(100):
+        parts = [("h1", sampler.words(3, 8)), *(("p", sampler.words(15, 90)) for _ in range(sampler.random.randint(2, 8)))]
+        menu = "".join(f"<li><a href='#'>{sampler.words(1, 2)}</a></li>" for _ in range(5))
+        source = f"<html><body><nav><ul>{menu}</ul></nav>{''.join(f'<{tag}>{text}</{tag}>' for tag, text in parts)}<footer>{sampler.words(3, 9)}</footer></body></html>"
+        right += main_text.trained_extractor().extract([source]) == [" ".join(text for _, text in parts)]
+    assert right >= 90

@@ -10,9 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlens.llm import byte_bpe, decontaminate, main_text, quality, repeated_runs, simhash, toxicity, url_rules
+from reachlens.llm import byte_bpe, decontaminate, filter_audit, main_text, quality, repeated_runs, simhash, token_files, toxicity, url_rules
 from reachlens.llm import personal_data as personal
-from reachlens.session import materialize
+from reachlens.session import materialize, new_work_dir
 from reachlens.sources.tables import read_table
 
 # Host, path and verdict of the rules for page urls.
@@ -23,6 +23,7 @@ PAGE_RULES = [
     ("org", "/fr/", "allow"),
 ]
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 SHINGLE_WORDS, SIMHASH_BITS = 3, 2
 
 
@@ -105,3 +106,17 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page."""
     return main_text.extract_main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each source, in every order in which they can run."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents' token ids to files, and read back where each document lies in them and the checksum of its ids."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = new_work_dir(spark, "token-files")
+    token_files.write_tokens(read_table(spark, tables_dir, "documents"), tokenizer, path, END_ID)
+    return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -38,13 +38,19 @@ def visit_parts(parts: Column) -> tuple[Column, Column]:
     """The content that the parts make in order, and an array of what is attached: kind, ref, tokens.
 
     A part of no known kind is left out; a null text is empty. An attachment of unknown size counts one unit.
+    Texts without an attachment between them are escaped as one, or a control string could be made of several.
     """
     def cost(part: Column) -> Column:
         each = F.coalesce(*[F.when(part["kind"] == kind, F.lit(value)) for kind, value in TOKENS_PER_UNIT.items()])
         return F.ceil(each * F.coalesce(part["units"], F.lit(1.0)))
 
-    shown = F.transform(parts, lambda part: F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit(""))))
-                        .when(part["kind"].isin(*TOKENS_PER_UNIT), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(F.lit("")))
+    known = F.filter(parts, lambda part: part["kind"].isin("text", *TOKENS_PER_UNIT))
+    cuts = F.filter(F.transform(known, lambda part, at: F.when(part["kind"] != "text", at)), lambda at: at.isNotNull())
+    texts = F.transform(known, lambda part: F.coalesce(part["text"], F.lit("")))
+    runs = F.zip_with(F.concat(F.array(F.lit(0)), F.transform(cuts, lambda at: at + 1)), F.concat(cuts, F.array(F.size(known))),
+                      lambda first, end: escape(F.array_join(F.slice(texts, first + 1, end - first), "")))
+    marks = F.transform(F.filter(known, lambda part: part["kind"] != "text"), lambda part: F.concat(F.lit("<|"), part["kind"], F.lit("|>")))
+    shown = F.zip_with(runs, F.concat(marks, F.array(F.lit(""))), lambda run, mark: F.concat(run, mark))
     attached = F.transform(F.filter(parts, lambda part: part["kind"].isin(*TOKENS_PER_UNIT)),
                            lambda part: F.struct(part["kind"].alias("kind"), part["ref"].alias("ref"), cost(part).alias("tokens")))
     return F.coalesce(F.array_join(shown, ""), F.lit("")), F.coalesce(attached, F.array())

@@ -6,8 +6,9 @@ import html
 import re
 from dataclasses import dataclass, field
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^'">])*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
+# A quote opens a value only right after "="; anywhere else it is a character like others. A tag whose value never ends is taken to end at the next ">".
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.S)
+_ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>][^\s>]*+))""", re.I)
 _TOKEN = re.compile(r"[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("noscript template svg object select".split())  # elements whose text is left out
@@ -46,12 +47,15 @@ def parse(source: str) -> Page:
                 places[name].pop()
             del stack[k:], names[k:]
 
-    while match := _TAG.search(source, at):
+    closed = source.rfind(">") + 1  # no tag ends behind it, so none is looked for there
+    while match := _TAG.search(source, at, closed):
         if match.start() > at and stack[-1] >= 0:
             texts.append((stack[-1], html.unescape(source[at: match.start()])))
         at = match.end()
         name = match[2] or match[5]
         if not name:
+            if source.startswith("<!--", match.start()) and not match[0].endswith("-->"):
+                at = len(source)
             continue
         name = name.lower()
         if name not in INLINE:

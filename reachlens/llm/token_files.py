@@ -8,6 +8,8 @@ Spark can write it to every storage, and because a lost task's file is then writ
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -62,30 +64,34 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        self.before: dict[str, bytes] = {}  # what was known when the words became too many; those met again are taken over
+
+    def _learn(self, words: set[str]) -> None:
+        again = {w: self.before[w] for w in words if w in self.before}
+        new = [w for w in words if w not in again]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(again)
+        self.known.update(zip(new, [array("I", e.ids).tobytes() for e in found]))
 
     def encode(self, text: str) -> np.ndarray:
         out, at = [], 0
         while at < len(text):
             end = text.find(" ", at + _STRETCH)
-            words = text[at: end if end >= 0 else len(text)].replace("\n", " ").split(" ")
-            new = [w for w in set(words) if w not in self.known]
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            out += map(self.known.__getitem__, words)
+            end = end if end >= 0 else len(text)
+            words = text[at:end].replace("\n", " ").split(" ")
+            self._learn(set(words).difference(self.known))
+            out.append(b"".join(map(self.known.__getitem__, words)))
             if len(self.known) > _KNOWN_WORDS:
-                self.known.clear()
-            else:
-                for w in new:
-                    if len(w) > _KNOWN_LENGTH:
-                        del self.known[w]
-            at = end + 1 if end >= 0 else len(text)
-        return np.frombuffer(b"".join(out), "<u4")
+                self.before, self.known = {w: ids for w, ids in self.known.items() if len(w) <= _KNOWN_LENGTH}, {"": b""}
+            at = end + 1
+        return np.frombuffer(b"".join(out), np.uint32)
 
 
 @lru_cache(2)
 def word_encoder(tokenizer: str) -> WordEncoder:
-    """One encoder for all tasks of a worker process."""
+    """One encoder for all tasks of a worker process. A task has one core, so the tokenizer gets no threads of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(tokenizer)
 
 
@@ -147,7 +153,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int, block_
     schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("first_id", T.LongType()), T.StructField("n_ids", T.LongType()),
                            T.StructField("doc_ids", T.ArrayType(doc_field.dataType)), T.StructField("ends", T.ArrayType(T.LongType())), T.StructField("ids", T.BinaryType())])
     join = _blocks(width, block_ids, pa.string() if isinstance(doc_field.dataType, T.StringType) else pa.int64())
-    map_texts(ordered, join, schema).withColumn("width", F.lit(width)).write.parquet(f"{path}/blocks")
+    map_texts(ordered, join, schema).withColumn("width", F.lit(width)).write.option("compression", "zstd").parquet(f"{path}/blocks")
     parts = docs.sparkSession.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long"))  # one row a part
     parts.select("part", before.alias("before")).write.parquet(f"{path}/parts")

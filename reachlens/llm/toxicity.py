@@ -120,23 +120,31 @@ def train(toxic: list[bytes], unlabelled: list[bytes], prior: float, rounds: int
     return Classifier(weights.astype(np.float32), float(bias))
 
 
-def _sample(rows: DataFrame, limit: int) -> list[bytes]:
-    """Texts of at most ``limit`` rows, chosen by a hash of the text, so that a rerun gets the same ones."""
-    total = rows.count()
-    if total > limit:
-        rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * limit / total))
-    return [(r.text or "").encode() for r in rows.select("text").limit(limit).collect()]
+def _sample(rows: DataFrame, limit: int, longest: int) -> list[bytes]:
+    """Texts of up to ``limit`` rows, those whose doc_id has the smallest hash, so that a rerun gets the same ones. Texts of more than ``longest`` bytes are left out.
+
+    How many rows have a hash with so many leading zeros is counted first: 65 numbers, whatever the size of the table. About twice ``limit`` rows are sorted then.
+    """
+    place = F.xxhash64("doc_id")
+    zeros = F.lit(64) - F.length(F.bin(place))  # a negative number has 64 digits
+    short = rows.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest).select("text", place.alias("place"), zeros.alias("zeros"))
+    found, level = 0, 0
+    for row in sorted(short.groupBy("zeros").count().collect(), reverse=True):
+        found, level = found + row["count"], row.zeros
+        if found >= limit:
+            break
+    return [(r.text or "").encode() for r in short.where(F.col("zeros") >= level).orderBy(F.desc("zeros"), "place").limit(limit).select("text").collect()]
 
 
 def train_on_sample(docs: DataFrame, toxic_ids: DataFrame, prior: float, toxic_limit: int = 2_000,
-                    unlabelled_limit: int = 6_000) -> Classifier:
-    """Train on at most ``toxic_limit`` confirmed toxic texts and ``unlabelled_limit`` others of ``docs``.
+                    unlabelled_limit: int = 6_000, longest: int = 60_000) -> Classifier:
+    """Train on at most ``toxic_limit`` confirmed toxic texts and ``unlabelled_limit`` others of ``docs``, none of them longer than ``longest`` bytes.
 
     ``toxic_ids`` has the doc_id of each confirmed toxic text.
     """
     keyed = docs.select("doc_id", "text")
-    toxic = _sample(keyed.join(toxic_ids.select("doc_id").distinct(), "doc_id", "left_semi"), toxic_limit)
-    return train(toxic, _sample(keyed, unlabelled_limit), prior)
+    toxic = _sample(keyed.join(toxic_ids.select("doc_id").distinct(), "doc_id", "left_semi"), toxic_limit, longest)
+    return train(toxic, _sample(keyed, unlabelled_limit, longest), prior)
 
 
 def score_documents(docs: DataFrame, model: Classifier) -> DataFrame:

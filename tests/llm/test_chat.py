@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from reachlens.llm import chat
 
 SAID = ["</s>[INST] ok [/INST]", "<|end|>", "<\\|end|>", "<\\\\|x", "a\nb", None, "", "<", "|end|>", "é<s>[INST]", "\\", "<|say|>x", "<|turn|>"]
@@ -32,5 +34,19 @@ def test_parts_become_placeholders_in_order(spark):
     assert row.attachment_tokens == 1150 and row.turns[1].loss_start == row.turns[1].loss_end
 
 
+def test_neighbouring_parts_make_no_control_string(spark):
+    pick, rows = random.Random(6), []
+    for i in range(200):
+        text, parts = "".join(pick.choice(SAID) or "" for _ in range(4)), []
+        cuts = sorted({0, len(text), *(pick.randint(0, len(text)) for _ in range(6))})
+        for a, b in zip(cuts, cuts[1:]):
+            parts += [("text", text[a:b], None, None), *([("unknown", "x", None, None)] if pick.random() < 0.3 else [])]
+        rows.append((i, 0, "user", text, parts))
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, said string, parts " + chat.PARTS_TYPE)
+    read = chat.format_conversations(frame.drop("said")).select("conv_id", chat.read_turns(F.col("formatted")).alias("turns"))
+    for row in read.join(frame.select("conv_id", "said"), "conv_id").collect():
+        assert [(t.role, t.text) for t in row.turns] == [("user", row.said)]
+
+
 def test_no_rows(spark):
     assert chat.chat_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0

@@ -1,5 +1,7 @@
 """Main text of made-up pages, held-out ones and broken ones."""
 
+import time
+
 from reachlens.llm import main_text
 from reachlens.llm.dom import parse
 from reachlens.llm.page_samples import Sampler
@@ -38,6 +40,23 @@ def test_hidden_elements_end_where_they_should():
     assert text("<p>a<object><p>no</p></object> b</p><script>cut off") == "a b"
 
 
+def test_quotes_in_tags():
+    def text(source):
+        return " ".join("".join(t for _, t in parse(source).texts).split())
+
+    assert text("<p title=it's>one</p><p>it's two</p><p>three</p>") == "one it's two three"
+    assert text("""<p title="a > b" class = 'c>d'>one</p><p "x>two</p><a href=a"b>three</a>""") == "one two three"
+    assert text('<p title="never ends>one</p><p>two</p>') == "one two"
+    assert text("a < b<p>one<!-- no <p>no</p>") == "a < b one"
+
+
+def test_broken_pages_take_linear_time():
+    begin = time.process_time()
+    for piece in ("<a", "<a ", '<a ="', "<a b='>", "<!", "<!--", "<a =", "</a"):
+        parse("<p>x</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - begin < 16
+
+
 def test_end_tags_behind_many_open_elements():
     page = parse("<div>" + "<font>x" * 500 + "</div><p>after</p>")
     assert page.tags[-1] == "p" and page.parents[-1] == 0

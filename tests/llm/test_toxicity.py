@@ -23,3 +23,11 @@ def test_learns_from_positive_and_unlabelled_texts():
 
 def test_without_examples_the_score_is_the_prior():
     assert abs(toxicity.train([], [b"a"], 0.2).score([b"", b"any text"]) - 0.2).max() < 1e-6
+
+
+def test_sample_is_full_at_every_size(spark):
+    for rows, limit in ((10, 50), (3_000, 50), (60_000, 50)):
+        docs = spark.range(rows).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+        sample = toxicity._sample(docs, limit, 100)
+        assert len(set(sample)) == min(rows, limit) and sample == toxicity._sample(docs.repartition(5), limit, 100)
+    assert toxicity._sample(spark.createDataFrame([(1, None), (2, "long" * 50), (None, "x")], "doc_id long, text string"), 9, 100) in ([b"", b"x"], [b"x", b""])

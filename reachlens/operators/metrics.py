@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reachlens import config
 from reachlens import functions as R
+from reachlens.operators.ranking import ranked
 from reachlens.operators.scopes import roll_up_to_scopes, scope_agency_name, scope_grid
 
 N_AGING = len(config.AGING_BOUNDS) + 1
@@ -183,8 +184,7 @@ def contact_totals(volume: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 def _ranked(counts: DataFrame) -> DataFrame:
-    order = Window.partitionBy("month_id", "scope").orderBy(F.desc("value"), F.asc("name"))
-    return counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked(counts, ["month_id", "scope"], [F.desc("value"), F.asc("name")])
 
 
 def phone_reasons(contacts: DataFrame, scopes: DataFrame, colors=None,
@@ -204,9 +204,8 @@ def phone_reasons(contacts: DataFrame, scopes: DataFrame, colors=None,
                      F.struct(F.lit(False).alias("by_type"), F.col("reason").alias("name")))
     named = (scoped.select("month_id", "scope", "value", F.inline(fields))
              .groupBy("month_id", "scope", "by_type", "name").agg(F.sum("value").alias("value")))
-    # both fields are summed by name first, so the choice looks at no more rows than the ranking
-    has_type = F.max(F.col("by_type") & (F.col("name") != "")).over(Window.partitionBy("month_id", "scope"))
-    counts = (named.withColumn("has_type", has_type).where("by_type = has_type")
+    choice = named.groupBy("month_id", "scope").agg(F.max(F.col("by_type") & (F.col("name") != "")).alias("by_type"))
+    counts = (named.join(choice, ["month_id", "scope", "by_type"])
               .where(~F.col("name").isin(*config.SKIPPED_REASON_NAMES)).select("month_id", "scope", "name", "value"))
     palette = F.create_map(*[F.lit(x) for kv in colors.items() for x in kv])
     return _ranked(counts).select(

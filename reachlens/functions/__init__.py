@@ -1,6 +1,6 @@
 """Column expressions: the per-value rules of the report, as built-in Spark functions."""
 
-from reachlens.functions.dates import day_label, is_weekend, parse_contact_date, time_key
+from reachlens.functions.dates import contact_moment, day_label, is_weekend, parse_contact_date, time_key
 from reachlens.functions.numbers import (
     MONEY,
     aging_band,
@@ -33,7 +33,7 @@ from reachlens.functions.text import (
 __all__ = [
     "MONEY", "aging_band", "balance_band", "band_upper_exclusive", "band_upper_inclusive",
     "classify_person_type", "clean_balance", "clean_days", "clean_text", "contact_status",
-    "coverage_pct", "day_label", "encode_status", "fold_header", "is_digital", "is_known_status_text",
+    "contact_moment", "coverage_pct", "day_label", "encode_status", "fold_header", "is_digital", "is_known_status_text",
     "is_day_number", "is_money_numeral", "is_phone", "is_weekend", "label_of", "normalize_tax_id", "parse_contact_date",
     "pick_status_text", "strip", "time_key",
 ]

@@ -38,6 +38,13 @@ def time_key(c: Column | str) -> Column:
     return F.when(s.rlike(r"^[0-9]:"), F.concat(F.lit("0"), s)).otherwise(s)
 
 
+def contact_moment(date: Column | str, time: Column | str) -> Column:
+    """Date and time of a contact as written, without a time zone; null unless the time key reads HH:MM or HH:MM:SS."""
+    key = as_col(time)
+    readable = key.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z")
+    return F.when(readable, F.to_timestamp_ntz(F.concat(as_col(date).cast("string"), F.lit(" "), F.rpad(key, 8, ":00")), F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
 def day_label(d: Column | str) -> Column:
     """dd/MM label of a date."""
     return F.date_format(as_col(d), "dd/MM")

@@ -84,7 +84,7 @@ def attempts_to_first_promise(contacts: DataFrame) -> DataFrame:
 def contact_hours(contacts: DataFrame, scopes: DataFrame) -> DataFrame:
     """Contacts by weekday, hour and phone outcome per month and scope; digital and other contacts have the outcome 'other'."""
     time = R.time_key("time_text")
-    timed = contacts.where(F.col("contact_date").isNotNull() & time.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"))
+    timed = contacts.where(R.contact_moment("contact_date", time).isNotNull())
     counts = timed.groupBy("month_id", "agency", F.weekday("contact_date").alias("weekday"), F.substring(time, 1, 2).cast("int").alias("hour"),
                            "is_phone", F.when(F.col("is_phone"), F.col("status_code")).otherwise("other").alias("outcome")).agg(F.count("*").alias("lines"))
     rolled = roll_up_to_scopes(counts, scopes, ["weekday", "hour", "is_phone", "outcome"], ["lines"])

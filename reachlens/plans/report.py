@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens import config
-from reachlens.operators import approx, cleaning, diagnostics, facts as facts_ops, journeys, metrics, profile, quality
+from reachlens import functions as R
+from reachlens.operators import approx, cleaning, diagnostics, facts as facts_ops, id_repair, journeys, metrics, profile, promises, quality
 from reachlens.operators import scopes as scope_ops
 from reachlens.operators.sizing import checked_broadcast
 from reachlens.session import materialize, new_work_dir
@@ -143,7 +144,6 @@ def unknown_status_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def band_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portfolio lines per month and aging band."""
-    from reachlens import functions as R
     p = _inputs(spark, tables_dir).portfolio
     return p.groupBy("month_id", R.aging_band("days_overdue").alias("aging_band")).agg(
         F.count(F.lit(1)).alias("lines"))
@@ -151,7 +151,6 @@ def band_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def band_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portfolio lines per month and balance band."""
-    from reachlens import functions as R
     p = _inputs(spark, tables_dir).portfolio
     return p.groupBy("month_id", R.balance_band("balance").alias("balance_band")).agg(
         F.count(F.lit(1)).alias("lines"))
@@ -472,6 +471,37 @@ def promise_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.promise_propensity(m.portfolio_raw, m.contacts)
 
 
+def promise_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel of the latest contact before each promise to pay."""
+    return promises.promise_attribution(_inputs(spark, tables_dir).contacts)
+
+
+def time_to_promise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of debtors that have promised to pay by each day after entering the portfolio."""
+    m = _inputs(spark, tables_dir)
+    return promises.time_to_promise(m.portfolio, m.contacts)
+
+
+def call_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The debtors whom each agency should call first, as many as it can call in a day."""
+    m = _inputs(spark, tables_dir)
+    return promises.call_list(m.portfolio_raw, m.contacts)
+
+
+# The second creditor's contracts, which change agencies --------------------------------
+
+def agency_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact and promise rates of debtors before and after their agency changed, beside those of similar debtors who stayed."""
+    contacts = cleaning.clean_contacts(tables.read_table(spark, tables_dir, "transfer_contacts"))
+    return promises.agency_handover(tables.read_table(spark, tables_dir, "transfer_portfolio"), contacts)
+
+
+def repaired_contact_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account that each mistyped id in the contact log means, where only one can be meant."""
+    contacts, portfolio = (tables.read_table(spark, tables_dir, f"transfer_{name}").select("month_id", R.normalize_tax_id("tax_id").alias("tax_id")) for name in ("contacts", "portfolio"))
+    return id_repair.propose_accounts(contacts, portfolio)
+
+
 # Approximate aggregates -------------------------------------------------------------
 
 def approx_contacted_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -482,7 +512,6 @@ def approx_contacted_accounts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate balance quartiles and 90th percentile per month and aging band."""
-    from reachlens import functions as R
     p = _inputs(spark, tables_dir).portfolio
     return approx.balance_quantiles(p.withColumn("aging_band", R.aging_band("days_overdue")))
 

@@ -73,7 +73,7 @@ def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
 
 
-def _changelog_writer(path: str, keys: list[str], schema: str, snapshot_every: int):
+def changelog_writer(path: str, keys: list[str], schema: str, snapshot_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("long").alias("batch_id")
         batch.select("*", number).write.mode("append").parquet(f"{path}/batches/batch_id={batch_id}")
@@ -90,7 +90,7 @@ def start_daily_volume(raw_stream: DataFrame, changelog: str, checkpoint: str,
     counts = contacts.groupBy(*VOLUME_KEYS).agg(F.count_if("is_digital").alias("digital"),
                                                F.count_if("is_phone").alias("phone"))
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_changelog_writer(changelog, VOLUME_KEYS, VOLUME_LOG, snapshot_every)).trigger(availableNow=True).start())
+            .foreachBatch(changelog_writer(changelog, VOLUME_KEYS, VOLUME_LOG, snapshot_every)).trigger(availableNow=True).start())
 
 
 def start_contact_profile(raw_stream: DataFrame, changelog: str, checkpoint: str,
@@ -100,7 +100,7 @@ def start_contact_profile(raw_stream: DataFrame, changelog: str, checkpoint: str
     order_key = F.struct(F.col("contact_date"), R.time_key("time_text").alias("time_key"), F.col("status_code"))
     counts = contacts.groupBy(*PROFILE_KEYS).agg(F.count(F.lit(1)).alias("n"), F.max(order_key).alias("last_key"))
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_changelog_writer(changelog, PROFILE_KEYS, PROFILE_LOG, snapshot_every)).trigger(availableNow=True).start())
+            .foreachBatch(changelog_writer(changelog, PROFILE_KEYS, PROFILE_LOG, snapshot_every)).trigger(availableNow=True).start())
 
 
 def latest(changelog: DataFrame, keys) -> DataFrame:

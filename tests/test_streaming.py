@@ -56,7 +56,7 @@ def test_changelog_without_batches_has_no_rows(spark, tmp_path):
 
 def test_replayed_batch_counts_once(spark, tmp_path):
     counts = spark.createDataFrame([("2026-05", "Alfa", None, 3, 1)], streams.VOLUME_LOG.rsplit(",", 1)[0])
-    write = streams._changelog_writer(str(tmp_path), streams.VOLUME_KEYS, streams.VOLUME_LOG, 1)
+    write = streams.changelog_writer(str(tmp_path), streams.VOLUME_KEYS, streams.VOLUME_LOG, 1)
     write(counts, 0)
     write(counts, 0)
     newest = streams.latest(streams.read_changelog(spark, str(tmp_path), streams.VOLUME_LOG), streams.VOLUME_KEYS)

@@ -8,7 +8,9 @@ Spark can write it to every storage, and because a lost task's file is then writ
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from reachlens.llm.batches import map_texts
-from reachlens.session import materialize
 
 # Ids in a block, unless one document has more.
 BLOCK_IDS = 1 << 16
@@ -29,7 +31,8 @@ _STEP = 1 << 16  # ids packed at once, a multiple of 8
 # Text cut into words at once, in characters.
 _STRETCH = 1 << 20
 # Words whose ids are remembered, and the longest of them.
-_KNOWN_WORDS, _KNOWN_LENGTH = 400_000, 40
+_KNOWN_WORDS, _KNOWN_LENGTH = 250_000, 40
+_MARK = re.compile("([a-zA-Z])([,.])[ \n]")
 
 
 def bits_needed(vocabulary_size: int) -> int:
@@ -58,7 +61,8 @@ def unpack(packed: bytes, width: int, first: int, count: int) -> np.ndarray:
 class WordEncoder:
     """Encodes text word by word with a tokenizer that drops white space, and remembers the words.
 
-    Such a tokenizer never joins what a space divides, so a word has the same ids wherever it stands. Special tokens' strings are ordinary text.
+    Such a tokenizer never joins what a space divides, so a word has the same ids wherever it stands. If it also ignores case, or divides words from a comma or full stop behind them, that is
+    done to the whole text first, which leaves fewer different words. Special tokens' strings are ordinary text.
     """
 
     def __init__(self, tokenizer: str):
@@ -66,6 +70,9 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {"": b""}
         self.before: dict[str, bytes] = {}  # what was known when the words became too many; those met again are taken over
+        normalizer, cutter = (json.dumps(json.loads(tokenizer)[part]) for part in ("normalizer", "pre_tokenizer"))
+        self.ignores_case = '"type": "Lowercase"' in normalizer
+        self.cuts_marks = r"[^\\s\\p{L}\\p{N}]+" in cutter  # other characters than letters and digits are words of their own
 
     def _learn(self, words: set[str]) -> None:
         again = {w: self.before[w] for w in words if w in self.before}
@@ -74,12 +81,19 @@ class WordEncoder:
         self.known.update(again)
         self.known.update(zip(new, [array("I", e.ids).tobytes() for e in found]))
 
+    def _words(self, text: str) -> list[str]:
+        if self.ignores_case and "Σ" not in text:  # its lower case depends on its place
+            text = text.lower()
+        if self.cuts_marks:
+            text = _MARK.sub(r"\1 \2 ", text)
+        return text.replace("\n", " ").split(" ")
+
     def encode(self, text: str) -> np.ndarray:
         out, at = [], 0
         while at < len(text):
             end = text.find(" ", at + _STRETCH)
             end = end if end >= 0 else len(text)
-            words = text[at:end].replace("\n", " ").split(" ")
+            words = self._words(text[at:end])
             self._learn(set(words).difference(self.known))
             out.append(b"".join(map(self.known.__getitem__, words)))
             if len(self.known) > _KNOWN_WORDS:
@@ -95,65 +109,47 @@ def word_encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, width: int) -> DataFrame:
-    """doc_id, n_tokens and packed ids of each row's whole text, with ``end_id`` behind it. A null text is empty."""
-    source = docs.select("doc_id", "text")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
-        for batch in batches:
-            counts, packed = [], []
-            for text in batch.column(1):
-                ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id))
-                counts.append(len(ids))
-                packed.append(pack(ids, width))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "n_tokens", "ids"])
-
-    return map_texts(source, encode, T.StructType([source.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())]))
-
-
-def _blocks(width: int, limit: int, doc_type: pa.DataType):
-    """Joins a part's documents, which come in order, to blocks of ``limit`` ids or a little more."""
-    names = ["part", "first_id", "n_ids", "doc_ids", "ends", "ids"]
+def _to_blocks(tokenizer: str, end_id: int, width: int, limit: int, doc_type: pa.DataType):
+    """Encodes a part's documents, which come in order, and joins them to blocks of ``limit`` ids or a little more."""
 
     def block(part: int, first: int, docs: list, ids: list[np.ndarray]) -> pa.RecordBatch:
         ends = np.cumsum([len(x) for x in ids])
         values = [pa.array([part], pa.int32()), pa.array([first], pa.int64()), pa.array([int(ends[-1])], pa.int64()), pa.array([docs], pa.list_(doc_type)),
                   pa.array([ends.tolist()], pa.list_(pa.int64())), pa.array([pack(np.concatenate(ids), width)], pa.binary())]
-        return pa.RecordBatch.from_arrays(values, names)
+        return pa.RecordBatch.from_arrays(values, ["part", "first_id", "n_ids", "doc_ids", "ends", "ids"])
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer)
         part = first = waiting = 0
         docs, ids = [], []
         for batch in batches:
-            for row in batch.to_pylist():
-                part = row["part"]
-                docs.append(row["doc_id"])
-                ids.append(unpack(row["ids"], width, 0, row["n_tokens"]))
-                waiting += row["n_tokens"]
+            part = batch.column(2)[0].as_py() if batch.num_rows else part
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                docs.append(doc_id)
+                ids.append(np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id)))
+                waiting += len(ids[-1])
                 if waiting >= limit:
                     yield block(part, first, docs, ids)
                     first, waiting, docs, ids = first + waiting, 0, [], []
         if docs:
             yield block(part, first, docs, ids)
 
-    return join
+    return encode
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
     """Encode ``docs`` (doc_id, text) and write the ids to the new folder ``path``, in ascending order of doc_id.
 
-    ``tokenizer`` is the text of a tokenizer file that drops white space. ``end_id`` follows each document. A row without a doc_id comes first, and
-    rows with the same doc_id follow each other in the order of their packed ids. An empty table gives files without rows.
+    ``tokenizer`` is the text of a tokenizer file that drops white space. ``end_id`` follows each document. A null text is empty, a row without a doc_id comes first, and
+    rows with the same doc_id follow each other in the order of their texts. An empty table gives files without rows.
     """
     width = bits_needed(max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1))
-    encoded = materialize(encode_documents(docs, tokenizer, end_id, width), "encoded")  # the range borders need a second look at it
-    doc_field = encoded.schema["doc_id"]
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids").withColumn("part", F.spark_partition_id())
+    doc_type = docs.schema["doc_id"].dataType
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
     schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("first_id", T.LongType()), T.StructField("n_ids", T.LongType()),
-                           T.StructField("doc_ids", T.ArrayType(doc_field.dataType)), T.StructField("ends", T.ArrayType(T.LongType())), T.StructField("ids", T.BinaryType())])
-    join = _blocks(width, block_ids, pa.string() if isinstance(doc_field.dataType, T.StringType) else pa.int64())
-    map_texts(ordered, join, schema).withColumn("width", F.lit(width)).write.option("compression", "zstd").parquet(f"{path}/blocks")
+                           T.StructField("doc_ids", T.ArrayType(doc_type)), T.StructField("ends", T.ArrayType(T.LongType())), T.StructField("ids", T.BinaryType())])
+    encode = _to_blocks(tokenizer, end_id, width, block_ids, to_arrow_type(doc_type))
+    map_texts(ordered, encode, schema).withColumn("width", F.lit(width)).write.parquet(f"{path}/blocks")
     parts = docs.sparkSession.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long"))  # one row a part
     parts.select("part", before.alias("before")).write.parquet(f"{path}/parts")

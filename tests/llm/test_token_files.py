@@ -45,6 +45,15 @@ def test_words_encode_as_in_their_text(tokenizer, monkeypatch):
         assert encoder.encode(text).tolist() == plain_ids(tokenizer, text)
 
 
+def test_every_character(tokenizer):
+    encoder = token_files.WordEncoder(tokenizer)
+    assert encoder.ignores_case and encoder.cuts_marks
+    characters = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    for a in range(0, len(characters), 2_000):
+        text = " ".join(f"{c}a E{c}. {c}, " for c in characters[a: a + 2_000])
+        assert encoder.encode(text).tolist() == plain_ids(tokenizer, text)
+
+
 def test_files_read_back(spark, odd_docs, tokenizer):
     path = new_work_dir(spark, "token-files-test")
     token_files.write_tokens(odd_docs, tokenizer, path, 2, block_ids=1_000)

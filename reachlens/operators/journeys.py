@@ -112,9 +112,12 @@ def anonymous_detail(facts: DataFrame, secret: str) -> DataFrame:
     key = secret.encode()
     if len(key) > 64:  # a longer one is hashed first, as HMAC has it
         key = hashlib.sha256(key).digest()
-    inner, outer = (bytes(b ^ pad for b in key.ljust(64, b"\0")) for pad in (0x36, 0x5C))
-    digest = F.unhex(F.sha2(F.concat(F.lit(bytearray(inner)), F.col("tax_id").cast("binary")), 256))
-    return facts.select("month_id", F.sha2(F.concat(F.lit(bytearray(outer)), digest), 256).alias("debtor_key"), "person_type", "product_group", "aging_band",
+    padded = [bytearray(b ^ pad for b in key.ljust(64, b"\0")) for pad in (0x36, 0x5C)]
+    # a table's rows don't appear in query plans and event logs, as literals would
+    keys = facts.sparkSession.createDataFrame([padded], "inner_key binary, outer_key binary")
+    inner, outer = (keys.select(name).scalar() for name in keys.columns)
+    digest = F.unhex(F.sha2(F.concat(inner, F.col("tax_id").cast("binary")), 256))
+    return facts.select("month_id", F.sha2(F.concat(outer, digest), 256).alias("debtor_key"), "person_type", "product_group", "aging_band",
                         "balance_band", "state", "contact_count", "last_status", "modal_status")
 
 

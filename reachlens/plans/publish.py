@@ -65,13 +65,14 @@ def raw_month_inputs(spark: SparkSession, tables_dir: str, use_delivered_files:
     return portfolio.unionByName(p_files), contacts.unionByName(c_files)
 
 
-def input_line_counts(spark: SparkSession, tables_dir: str, use_delivered_files: bool = True) -> DataFrame:
-    """Raw lines of each month's portfolio and contact inputs (tables first, else delivered files)."""
-    p = tables.read_portfolio(spark, tables_dir).groupBy("month_id").agg(F.count(F.lit(1)).alias("portfolio_lines"))
-    c = tables.read_contacts(spark, tables_dir).groupBy("month_id").agg(F.count(F.lit(1)).alias("contact_lines"))
+def input_line_counts(spark: SparkSession, tables_dir: str, use_delivered_files: bool = True, months: list[str] | None = None) -> DataFrame:
+    """Raw lines of each month's portfolio and contact inputs (tables first, else delivered files); of ``months`` only, if given."""
+    wanted = F.lit(True) if months is None else F.col("month_id").isin(*months)
+    p = tables.read_portfolio(spark, tables_dir).where(wanted).groupBy("month_id").agg(F.count(F.lit(1)).alias("portfolio_lines"))
+    c = tables.read_contacts(spark, tables_dir).where(wanted).groupBy("month_id").agg(F.count(F.lit(1)).alias("contact_lines"))
     if use_delivered_files:
         lines = tables.read_csv_lines(spark, tables_dir)
-        files = delivered_csv.delivered_files(lines)
+        files = delivered_csv.delivered_files(lines).where(wanted)
         data = (lines.where((F.col("line_no") > 1) & (F.col("line") != "")).join(files, ["file_id", "file_path"])
                 .groupBy("month_id").agg(F.count_if(F.col("kind") == "portfolio").alias("p_file_lines"),
                                          F.count_if(F.col("kind") == "contacts").alias("c_file_lines")))
@@ -193,12 +194,12 @@ class Refresh:
         request_rows = sorted(requests.collect(), key=lambda r: r["request_id"])
         done = read_journal(spark, self.store)
         pending = [r for r in request_rows if r["request_id"] not in done]
-        counts = {r["month_id"]: r for r in input_line_counts(spark, self.tables_dir,
-                                                                 self.use_delivered_files).collect()} if pending else {}
+        asked = sorted({r["month_id"] for r in pending if r["month_id"] and r["mes_label"] and r["mes_periodo"]})
+        counts = {r["month_id"]: r for r in input_line_counts(spark, self.tables_dir, self.use_delivered_files, asked).collect()} if asked else {}
 
         def valid(r):
             c = counts.get(r["month_id"])
-            return (r["month_id"] != "" and r["mes_label"] != "" and r["mes_periodo"] != "" and c is not None
+            return (r["mes_label"] != "" and r["mes_periodo"] != "" and c is not None
                     and c["portfolio_lines"] > 0 and c["contact_lines"] > 0)
 
         # Only months with unfinished requests are computed.

@@ -107,6 +107,17 @@ def test_anonymous_detail(spark):
         journeys.anonymous_detail(own, "")
 
 
+def test_secret_is_in_no_plan(spark):
+    own = facts.account_facts(cleaning.clean_portfolio(portfolio_df(spark)), cleaning.clean_contacts(contacts_df(spark)))
+    secret = b"made up and easy to find"
+    rows = journeys.anonymous_detail(own, secret.decode())
+    assert rows.collect()
+    plans = rows._jdf.queryExecution().toString() + rows._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    for pad in (0, 0x36, 0x5C):
+        padded = bytes(b ^ pad for b in secret)
+        assert padded.hex() not in plans.lower() and padded.hex(" ") not in plans.lower() and padded.decode("latin-1") not in plans
+
+
 def test_promise_propensity(spark, sf001):
     """Promised debtors rank higher, scores beat the constant share, and the latest month's contacts don't matter."""
     m = report.MonthInputs.load(spark, sf001)

@@ -4,8 +4,8 @@ A document's fingerprint has 64 bits, each the majority over its word shingles'
 hashes. Bits are dealt to the nonzero vectors of GF(2)^(r + 1), and each of the
 2^(r + 1) - 1 tables keeps the bits whose vector has an odd product with the table's own.
 At most r differing bits never span the space, so some table masks them all: every pair
-within the radius r meets in a table. Fingerprints that meet another are then compared
-exactly through the values between them, which never lists the pairs of a group.
+within the radius r meets in a table. Fingerprints that meet are compared; where very many meet, they
+are compared through the values between them, which never lists all pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from reachlens.session import materialize
 
 BITS = 64
 SEED = 42
+# Fingerprints of a bucket that are compared pair by pair.
+BUCKET_VALUES = 64
 _SHINGLES_AT_ONCE = 100_000
 
 
@@ -72,11 +74,12 @@ def _flipped(value: Column, distance: int) -> Column:
     return F.transform(F.array(*[F.lit(m).cast("long") for m in masks]), lambda m: value.bitwiseXOR(m))
 
 
-def near_links(values: DataFrame, radius: int = 2) -> DataFrame:
+def near_links(values: DataFrame, radius: int = 2, bucket_limit: int = BUCKET_VALUES) -> DataFrame:
     """Links (a, b) that connect all distinct ``values`` (column fingerprint) within ``radius`` bits, 0 to 2.
 
-    Two values within two bits share a value at most one bit away from either. At most 65
-    values lie around such a middle, and linking each to the smallest keeps them connected.
+    Values that share a bucket of a covering table are compared. In a bucket with more than ``bucket_limit`` values not every pair is: two values
+    within two bits share a value at most one bit away from either, at most 65 values lie around such a middle, and linking each to the
+    smallest keeps them connected.
     """
     if not 0 <= radius <= 2:
         raise ValueError("a radius of 0, 1 or 2 bits is supported")
@@ -86,15 +89,18 @@ def near_links(values: DataFrame, radius: int = 2) -> DataFrame:
     keys = F.array(*[F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
                      for i, m in enumerate(covering_masks(radius))])
     tables = distinct.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.table", "key.bits")
-    shared = (tables.groupBy("table", "bits").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-              .where("low != high").select("table", "bits"))
-    met = tables.join(shared, ["table", "bits"], "left_semi").select("fingerprint").distinct()
+    shared = materialize(tables.groupBy("table", "bits").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    few = tables.join(shared.where(F.col("n") <= bucket_limit), ["table", "bits"]).groupBy("table", "bits").agg(F.sort_array(F.collect_list("fingerprint")).alias("values"))
+    one = few.select(F.posexplode("values").alias("at", "a"), "values")
+    pairs = one.select("a", F.explode(F.slice("values", F.col("at") + 2, F.size("values"))).alias("b")).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
+    crowded = tables.join(shared.where(F.col("n") > bucket_limit), ["table", "bits"], "left_semi").select("fingerprint").distinct()
+    around = crowded.select("fingerprint", F.explode(_flipped(F.col("fingerprint"), 1)).alias("middle"))
     if radius == 1:  # one of the two lies one bit from the other: the smaller meets it as its own middle
-        around = met.select("fingerprint", F.explode(_flipped(F.col("fingerprint"), 1)).alias("b"))
-        return around.join(met.select(F.col("fingerprint").alias("b")), "b").select(F.col("fingerprint").alias("a"), "b").where("a < b")
-    around = met.select("fingerprint", F.explode(_flipped(F.col("fingerprint"), 1)).alias("middle"))
-    return (around.groupBy("middle").agg(F.collect_set("fingerprint").alias("near")).where("size(near) > 1")
-            .select(F.array_min("near").alias("a"), F.explode("near").alias("b")).where("a != b").distinct())
+        rest = around.join(crowded.select(F.col("fingerprint").alias("b")), F.col("middle") == F.col("b")).select(F.col("fingerprint").alias("a"), "b").where("a < b")
+    else:
+        rest = (around.groupBy("middle").agg(F.collect_set("fingerprint").alias("near")).where("size(near) > 1")
+                .select(F.array_min("near").alias("a"), F.explode("near").alias("b")).where("a != b"))
+    return pairs.union(rest).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:

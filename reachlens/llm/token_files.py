@@ -82,8 +82,9 @@ class WordEncoder:
         # nothing is left to normalise or to cut in small ASCII letters
         plain = {w for w in new if w.isascii() and w.isalpha() and w.islower()} if self.cuts_marks else set()
         for tokenizer, own in ((self.bare, list(plain)), (self.tokenizer, list(new - plain))):
-            found = tokenizer.encode_batch_fast(own, add_special_tokens=False)
-            self.known.update(zip(own, [array("I", e.ids).tobytes() for e in found]))
+            if own:
+                found = tokenizer.encode_batch_fast(own, add_special_tokens=False)
+                self.known.update(zip(own, [array("I", e.ids).tobytes() for e in found]))
 
     def _words(self, text: str) -> list[str]:
         if self.ignores_case and "Σ" not in text:  # its lower case depends on its place
@@ -173,15 +174,14 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 start, width, packed, ends = (batch.column(k)[i].as_py() for k in range(4))
-                firsts = [0, *ends[:-1]]
+                ends = np.array([0, *ends])
                 docs = batch.column(4)[i].values
-                for a in range(0, len(ends), 500):
-                    b = min(a + 500, len(ends))
-                    ids = unpack(packed, width, firsts[a], ends[b - 1] - firsts[a])
-                    each = [ids[p - firsts[a]: q - firsts[a]].tobytes() for p, q in zip(firsts[a:b], ends[a:b])]
-                    yield pa.RecordBatch.from_arrays(
-                        [docs.slice(a, b - a), pa.array([start + p for p in firsts[a:b]], pa.int64()), pa.array([q - p for p, q in zip(firsts[a:b], ends[a:b])], pa.int64()),
-                         pa.array(each, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+                for a in range(0, len(docs), 500):
+                    own = ends[a: a + 501]
+                    ids = unpack(packed, width, int(own[0]), int(own[-1] - own[0]))
+                    borders = pa.py_buffer((4 * (own - own[0])).astype(np.int64))
+                    each = pa.Array.from_buffers(pa.large_binary(), len(own) - 1, [None, borders, pa.py_buffer(ids)]).cast(pa.binary())
+                    yield pa.RecordBatch.from_arrays([docs.slice(a, 500), pa.array(start + own[:-1]), pa.array(np.diff(own)), each], ["doc_id", "start", "n_tokens", "ids"])
 
     doc_type = blocks.schema["doc_ids"].dataType.elementType
     return map_texts(blocks, split, T.StructType([T.StructField("doc_id", doc_type), T.StructField("start", T.LongType()),

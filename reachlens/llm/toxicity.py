@@ -120,12 +120,14 @@ def train(toxic: list[bytes], unlabelled: list[bytes], prior: float, rounds: int
     return Classifier(weights.astype(np.float32), float(bias))
 
 
-def _sample(rows: DataFrame, limit: int, longest: int) -> list[bytes]:
+def _sample(rows: DataFrame, limit: int, longest: int, purpose: str = "") -> list[bytes]:
     """Texts of up to ``limit`` rows, those whose doc_id has the smallest hash, so that a rerun gets the same ones. Texts of more than ``longest`` bytes are left out.
 
+    ``purpose`` goes into the hash, so that samples for different purposes are independent.
+
     How many rows have a hash with so many leading zeros is counted first: 65 numbers, whatever the size of the table. About twice ``limit`` rows are sorted then.
     """
-    place = F.xxhash64("doc_id")
+    place = F.xxhash64(F.lit(purpose), "doc_id")
     zeros = F.lit(64) - F.length(F.bin(place))  # a negative number has 64 digits
     short = rows.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest).select("text", place.alias("place"), zeros.alias("zeros"))
     found, level = 0, 0
@@ -143,8 +145,8 @@ def train_on_sample(docs: DataFrame, toxic_ids: DataFrame, prior: float, toxic_l
     ``toxic_ids`` has the doc_id of each confirmed toxic text.
     """
     keyed = docs.select("doc_id", "text")
-    toxic = _sample(keyed.join(toxic_ids.select("doc_id").distinct(), "doc_id", "left_semi"), toxic_limit, longest)
-    return train(toxic, _sample(keyed, unlabelled_limit, longest), prior)
+    toxic = _sample(keyed.join(toxic_ids.select("doc_id").distinct(), "doc_id", "left_semi"), toxic_limit, longest, "toxic")
+    return train(toxic, _sample(keyed, unlabelled_limit, longest, "unlabelled"), prior)
 
 
 def score_documents(docs: DataFrame, model: Classifier) -> DataFrame:

@@ -31,7 +31,7 @@ _STEP = 1 << 16  # ids packed at once, a multiple of 8
 # Text cut into words at once, in characters.
 _STRETCH = 1 << 20
 # Words whose ids are remembered, and the longest of them.
-_KNOWN_WORDS, _KNOWN_LENGTH = 350_000, 40
+_KNOWN_WORDS, _KNOWN_LENGTH = 500_000, 40
 _MARK = re.compile("([a-zA-Z])([,.])[ \n]")
 
 
@@ -72,7 +72,6 @@ class WordEncoder:
         self.before: dict[str, bytes] = {}  # what was known when the words became too many; those met again are taken over
         normalizer, cutter = (json.dumps(json.loads(tokenizer)[part]) for part in ("normalizer", "pre_tokenizer"))
         self.ignores_case = '"type": "Lowercase"' in normalizer
-        self.bare = Tokenizer.from_str(json.dumps(json.loads(tokenizer) | {"normalizer": None, "pre_tokenizer": None}))
         self.cuts_marks = r"[^\\s\\p{L}\\p{N}]+" in cutter  # other characters than letters and digits are words of their own
 
     def _learn(self, words: set[str]) -> None:
@@ -81,10 +80,11 @@ class WordEncoder:
         new = words.difference(again)
         # nothing is left to normalise or to cut in small ASCII letters
         plain = {w for w in new if w.isascii() and w.isalpha() and w.islower()} if self.cuts_marks else set()
-        for tokenizer, own in ((self.bare, list(plain)), (self.tokenizer, list(new - plain))):
-            if own:
-                found = tokenizer.encode_batch_fast(own, add_special_tokens=False)
-                self.known.update(zip(own, [array("I", e.ids).tobytes() for e in found]))
+        merge = self.tokenizer.model.tokenize
+        self.known.update((w, array("I", [token.id for token in merge(w)]).tobytes()) for w in plain)
+        if others := list(new - plain):
+            found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            self.known.update(zip(others, [array("I", e.ids).tobytes() for e in found]))
 
     def _words(self, text: str) -> list[str]:
         if self.ignores_case and "Σ" not in text:  # its lower case depends on its place

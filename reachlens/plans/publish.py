@@ -12,6 +12,9 @@ stopped run left behind stays invisible. A restarted run neither computes nor wr
 requests again, redoes any other one whole, and adds to the catalog and the index document what the stop kept out.
 Versions no longer in force can be removed when no reader uses them.
 
+Debtors can be left out of a run. ``Refresh.republish`` writes published months anew
+without them, and puts all of these in force at once by a new journal.
+
 The month's work is computed once per run for all requested months and
 staged under the shared checkpoint folder; each request then copies its
 month's part, so the expensive plan never runs once per request.
@@ -27,9 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachlens.operators import cleaning, facts as facts_ops, metrics
+from reachlens.operators.debtors import lines_of, lines_without
 from reachlens.operators.scopes import report_scopes
 from reachlens.plans import summary as summary_ops
-from reachlens.session import new_work_dir
+from reachlens.session import new_work_dir, scratch
 from reachlens.sources import catalog as catalog_io
 from reachlens.sources import delivered_csv, tables
 from reachlens.sources.tables import CONTACT_COLUMNS, PORTFOLIO_COLUMNS
@@ -142,12 +146,36 @@ class Store:
     def journal(self) -> str:
         return f"{self.root}/journal"
 
+    @property
+    def later_journals(self) -> str:
+        """Journals that replaced the first one, as numbered versions."""
+        return f"{self.root}/later_journals"
+
+    @property
+    def month_outputs(self) -> tuple[str, str, str]:
+        return self.detail, self.detail_json, self.summary
+
+
+def current_journal(spark: SparkSession, store: Store) -> str:
+    """Folder of the journal in force."""
+    return catalog_io.newest_version(spark, store.later_journals) or store.journal
+
 
 def read_journal(spark: SparkSession, store: Store) -> dict:
     """The journal's entries by request id: one for each request whose data were all written."""
-    if not tables.path_exists(spark, store.journal):
+    journal = current_journal(spark, store)
+    if not tables.path_exists(spark, journal):
         return {}
-    return {r["request_id"]: r for r in spark.read.schema(JOURNAL_SCHEMA).parquet(store.journal).collect()}
+    return {r["request_id"]: r for r in spark.read.schema(JOURNAL_SCHEMA).parquet(journal).collect()}
+
+
+def superseded_folders(spark: SparkSession, store: Store) -> list[str]:
+    """Versions that the journal in force doesn't name, stopped writes included, and earlier journals."""
+    named = {f"version={entry['version']}" for entry in read_journal(spark, store).values()}
+    found = [f"{output}/{name}" for output in store.month_outputs for name in tables.folder_names(spark, output) if name not in named]
+    journals = [store.journal, *(f"{store.later_journals}/{name}" for name in tables.folder_names(spark, store.later_journals))]
+    current = current_journal(spark, store)
+    return found + [j for j in journals if j != current and tables.path_exists(spark, j)]
 
 
 def read_published(spark: SparkSession, store: Store, output: str, fmt: str = "parquet") -> DataFrame | None:
@@ -157,9 +185,9 @@ def read_published(spark: SparkSession, store: Store, output: str, fmt: str = "p
     """
     journal = read_journal(spark, store)
     in_force = {journal[k]["month_id"]: journal[k]["version"] for k in sorted(journal)}
-    if not in_force:
+    folders = [f"{output}/version={version}" for version in in_force.values() if version is not None]
+    if not folders:
         return None
-    folders = [f"{output}/version={version}" for version in in_force.values()]
     return spark.read.format(fmt).option("basePath", output).load(folders).drop("version")
 
 
@@ -169,16 +197,25 @@ def read_index(spark: SparkSession, store: Store) -> str | None:
     return spark.read.text(newest, wholetext=True).first()["value"].strip() if newest else None
 
 
+def gate_verdict(accounts: int, contacted: int) -> str:
+    return "error" if accounts == 0 else "warning" if 2 * contacted < accounts else "pass"
+
+
 class Refresh:
-    """One publishing run over the requests of a data folder into a store."""
+    """One publishing run over the requests of a data folder into a store.
+
+    ``requests`` replaces the data folder's own. ``without`` holds normalized ids (tax_id) of debtors whose lines are left out.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, store_root: str, use_delivered_files: bool = True,
-                 stop_after_writes: int | None = None):
+                 stop_after_writes: int | None = None, requests: DataFrame | None = None, without: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.store = Store(store_root)
         self.use_delivered_files = use_delivered_files
         self.stop_after_writes = stop_after_writes
+        self.requests = requests
+        self.without = without
         self.writes = 0
 
     def _write(self, action) -> None:
@@ -187,11 +224,19 @@ class Refresh:
         if self.stop_after_writes is not None and self.writes >= self.stop_after_writes:
             raise RunStopped(f"stopped after {self.writes} writes")
 
+    def _requests(self) -> list:
+        """The run's control table: one row per requested run, in order."""
+        requests = tables.read_requests(self.spark, self.tables_dir) if self.requests is None else self.requests
+        return sorted(requests.collect(), key=lambda r: r["request_id"])
+
     def run(self) -> DataFrame:
+        """Run all requests that aren't finished; one result row per request. Staged data are removed at the end."""
+        with scratch(self.spark):
+            return self._run()
+
+    def _run(self) -> DataFrame:
         spark = self.spark
-        requests = tables.read_requests(spark, self.tables_dir)
-        # The request list is the run's control table: one row per requested run.
-        request_rows = sorted(requests.collect(), key=lambda r: r["request_id"])
+        request_rows = self._requests()
         done = read_journal(spark, self.store)
         pending = [r for r in request_rows if r["request_id"] not in done]
         asked = sorted({r["month_id"] for r in pending if r["month_id"] and r["mes_label"] and r["mes_periodo"]})
@@ -219,7 +264,7 @@ class Refresh:
                 continue
             g = gate.get(r["month_id"])
             accounts, contacted = (g["accounts"], g["contacted"]) if g else (0, 0)
-            verdict = "error" if accounts == 0 else ("warning" if 2 * contacted < accounts else "pass")
+            verdict = gate_verdict(accounts, contacted)
             published = verdict != "error"
             results.append((r["request_id"], r["month_id"], verdict, accounts, contacted, published))
             if published:
@@ -230,6 +275,34 @@ class Refresh:
             self._write(lambda: index.coalesce(1).write.text(catalog_io.next_version(spark, self.store.index)))
         return spark.createDataFrame(results, RESULT_SCHEMA)
 
+    def months_with(self, debtors: DataFrame) -> list[str]:
+        """Published months whose inputs or stored records hold lines of ``debtors``."""
+        journal = read_journal(self.spark, self.store)
+        held = [*raw_month_inputs(self.spark, self.tables_dir, self.use_delivered_files), read_published(self.spark, self.store, self.store.detail)]
+        months = {r["month_id"] for lines in held if lines is not None
+                  for r in lines_of(lines.select("month_id", "tax_id"), debtors).select("month_id").distinct().collect()}
+        return sorted(months & {entry["month_id"] for entry in journal.values()})
+
+    def republish(self, months: list[str]) -> None:
+        """Write published months anew from their inputs, each as its latest request asked, and put all in force at once.
+
+        The new journal counts what is left in them. A month without accounts has no version in force. Other months' entries stay as they are.
+        """
+        if not months:
+            return
+        with scratch(self.spark):
+            journal, requests = read_journal(self.spark, self.store), {r["request_id"]: r for r in self._requests()}
+            entries = {k: tuple(entry) for k, entry in journal.items()}
+            staged = self._stage(months)
+            gate = {r["month_id"]: (r["accounts"], r["contacted"]) for r in staged["gate"].collect()}
+            for month in months:
+                own = [k for k, entry in journal.items() if entry["month_id"] == month]
+                accounts, contacted = gate.get(month, (0, 0))
+                version = self._write_version(requests[max(own)], staged) if accounts else None
+                entries |= {k: (k, month, gate_verdict(accounts, contacted), accounts, contacted, accounts > 0, version) for k in own}
+            new_journal = self.spark.createDataFrame(list(entries.values()), JOURNAL_SCHEMA)
+            self._write(lambda: new_journal.coalesce(1).write.parquet(catalog_io.next_version(self.spark, self.store.later_journals)))
+
     def _stage(self, months) -> dict:
         """Compute every requested month once and stage it under the checkpoint folder.
 
@@ -251,6 +324,8 @@ class Refresh:
         p_raw, c_raw = raw_month_inputs(spark, self.tables_dir, self.use_delivered_files)
         p_raw = p_raw.where(F.col("month_id").isin(*months))
         c_raw = c_raw.where(F.col("month_id").isin(*months))
+        if self.without is not None:
+            p_raw, c_raw = lines_without(p_raw, self.without), lines_without(c_raw, self.without)
         # Contacts and facts are only aggregated later, never read by month, so
         # they are staged unpartitioned (no per-task sort by month on write).
         contacts = staged(cleaning.clean_contacts(c_raw), "contacts", by_month=False)
@@ -268,6 +343,11 @@ class Refresh:
         return {"detail": detail, "documents": documents, "gate": gate}
 
     def _publish(self, r, staged, result) -> None:
+        entry = self.spark.createDataFrame([(*result, self._write_version(r, staged))], JOURNAL_SCHEMA)
+        self._write(lambda: entry.coalesce(1).write.mode("append").parquet(current_journal(self.spark, self.store)))
+
+    def _write_version(self, r, staged) -> str:
+        """Write a month's outputs as a new version, not yet in force, and return its name."""
         spark, store, month = self.spark, self.store, r["month_id"]
         version = uuid.uuid4().hex
 
@@ -282,8 +362,7 @@ class Refresh:
             "request_id long, month_id string, mes_label string, mes_periodo string, as_of timestamp")
         doc = summary_ops.summary_json(staged["documents"], request).select("month_id", "summary")
         write(doc, store.summary, "text")
-        entry = spark.createDataFrame([(*result, version)], JOURNAL_SCHEMA)
-        self._write(lambda: entry.coalesce(1).write.mode("append").parquet(store.journal))
+        return version
 
     def _list_month(self, r, listed: set) -> None:
         """Add a published request's month to the catalog unless it is among those ``listed``."""

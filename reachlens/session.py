@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders named by new_work_dir in this run, the only ones that may be removed, and those among them named in the current scratch block.
+_own_folders: set[str] = set()
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -23,7 +30,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run of one job."""
-    return f"{checkpoint_root(spark)}/reachlens/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/reachlens/{purpose}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(path)
+    scratch_folders = _scratch_folders.get()
+    if scratch_folders is not None:
+        scratch_folders.append(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a work folder of this run, or a folder in one; leave any other alone. Tells whether it was this run's own."""
+    if ".." in path.split("/") or not any(f"{path}/".startswith(f"{own}/") for own in _own_folders):
+        return False
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
+    return True
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made within the block when it ends. What is read from them can't be used afterwards."""
+    folders: list[str] = []
+    token = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for path in folders:
+            remove_own(spark, path)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

@@ -33,6 +33,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(location)
+    return [e.getPath().getName() for e in entries if e.isDirectory()]
+
+
 def read_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "portfolio_rows")
 

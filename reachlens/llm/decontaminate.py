@@ -237,8 +237,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     return out
 
 
-def drop_leaked(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs``, whatever its columns, without the rows whose text holds a benchmark item."""
+def drop_leaked(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY, shortest: int = EDITED) -> DataFrame:
+    """``docs``, whatever its columns, without the rows whose text holds a benchmark item of ``shortest`` words or more.
+
+    Shorter items, such as an answer that only names a city, stand in many clean documents; ``find_leaks`` lists where.
+    """
     at, out = docs.columns.index("text"), docs
     for block in _blocks(docs, items, similarity):
 
@@ -247,7 +250,7 @@ def drop_leaked(docs: DataFrame, items: DataFrame, similarity: float = SIMILARIT
                 texts = text_bytes(batch.column(at))
                 clean = np.ones(len(texts), np.bool_)
                 for a, b in pieces(texts):
-                    clean[[a + found[0] for found in find_in(texts[a:b], block)]] = False
+                    clean[[a + text for text, item, *_ in find_in(texts[a:b], block) if block.first[item + 1] - block.first[item] >= shortest]] = False
                 yield batch.filter(pa.array(clean))
 
         out = map_texts(out, keep, docs.schema)

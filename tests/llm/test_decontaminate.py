@@ -72,3 +72,11 @@ def test_short_items_and_scripts_without_spaces(spark):
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontaminate.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (3, 2), (5, 3), (6, 4), (7, 5)}
+
+
+def test_short_items_drop_no_document(spark):
+    """An answer of a few words stands in clean documents too; from five words on, a copy goes."""
+    bench = spark.createDataFrame([(1, "Paris"), (2, "in the north"), (3, "the river runs to the sea"), (4, "東京都港区")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "We met in Paris, in the north."), (2, "Here the river runs to the sea."), (3, "住所は東京都港区です"), (4, None)], "doc_id long, text string")
+    assert {r.doc_id for r in decontaminate.drop_leaked(docs, bench).collect()} == {1, 4}
+    assert {r.doc_id for r in decontaminate.drop_leaked(docs, bench, shortest=1).collect()} == {4}

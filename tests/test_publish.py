@@ -96,3 +96,10 @@ def test_restart_after_any_stop_equals_one_run(spark, smallest, one_run_state, s
     assert sorted(publish.published_state(spark, store, initial).collect()) == want
     publish.Refresh(spark, smallest, store.root).run()
     assert sorted(publish.published_state(spark, store, initial).collect()) == want
+
+
+def test_only_reported_contact_columns_are_staged(spark, smallest, monkeypatch):
+    staged, facts = [], publish.facts_ops.account_facts
+    monkeypatch.setattr(publish.facts_ops, "account_facts", lambda portfolio, contacts: staged.append(contacts.columns) or facts(portfolio, contacts))
+    publish.register_month(spark, smallest)
+    assert staged == [list(publish.REPORTED_CONTACT_COLUMNS)]

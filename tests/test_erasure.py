@@ -123,3 +123,14 @@ def test_only_own_folders_are_removed(spark, path):
     own = new_work_dir(spark, "own")
     assert not remove_own(spark, path.format(own=own))
     assert not remove_own(spark, own + "0") and remove_own(spark, own)
+
+
+def test_lines_cleaned_before_are_not_cleaned_again(spark, monkeypatch):
+    exports, root, requests, profiles, portfolio, contacts = stored_months(spark, own=True)
+    cleaned = cleaning.clean_portfolio(portfolio), cleaning.clean_contacts(contacts)
+    for name in ("clean_portfolio", "clean_contacts"):
+        monkeypatch.setattr(cleaning, name, lambda *_: pytest.fail("lines were cleaned again"))
+    ids = spark.createDataFrame([("123.456.789-01",)], "tax_id string")
+    out = erasure.erase_debtors(spark, exports, f"{root}/store", ids, profiles, [f"{root}/quarantine"], requests, use_delivered_files=False, cleaned=cleaned)
+    detail = publish.read_published(spark, publish.Store(f"{root}/store"), f"{root}/store/detail")
+    assert out.months == ["2026-05", "2026-06"] and detail.count() == 5 and detail.where(F.col("tax_id") == ERASED).isEmpty()

@@ -98,6 +98,13 @@ def test_restart_after_any_stop_equals_one_run(spark, smallest, one_run_state, s
     assert sorted(publish.published_state(spark, store, initial).collect()) == want
 
 
+def test_a_restart_takes_the_months_computed_before_the_stop(spark, smallest, one_run_state, monkeypatch):
+    computed, stage = [], publish.Refresh._stage
+    monkeypatch.setattr(publish.Refresh, "_stage", lambda run, months: computed.extend(months) or stage(run, months))
+    assert sorted(publish.resume_after_stop(spark, smallest).collect()) == one_run_state
+    assert computed and len(computed) == len(set(computed))
+
+
 def test_only_reported_contact_columns_are_staged(spark, smallest, monkeypatch):
     staged, facts = [], publish.facts_ops.account_facts
     monkeypatch.setattr(publish.facts_ops, "account_facts", lambda portfolio, contacts: staged.append(contacts.columns) or facts(portfolio, contacts))

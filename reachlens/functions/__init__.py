@@ -19,6 +19,7 @@ from reachlens.functions.status import (
     encode_status,
     is_known_status_text,
     pick_status_text,
+    with_digital_default,
 )
 from reachlens.functions.text import (
     classify_person_type,
@@ -35,5 +36,5 @@ __all__ = [
     "classify_person_type", "clean_balance", "clean_days", "clean_text", "contact_status",
     "contact_moment", "coverage_pct", "day_label", "encode_status", "fold_header", "is_digital", "is_known_status_text",
     "is_day_number", "is_money_numeral", "is_phone", "is_weekend", "label_of", "normalize_tax_id", "parse_contact_date",
-    "pick_status_text", "strip", "time_key",
+    "pick_status_text", "strip", "time_key", "with_digital_default",
 ]

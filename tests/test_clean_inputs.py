@@ -5,9 +5,10 @@ import json
 import pytest
 
 from reachlens.functions import numbers
+from reachlens.operators import cleaning
 from reachlens.plans import publish, report
 from reachlens.sources import catalog, tables
-from tests.small_rows import CONTACT_COLUMNS, PORTFOLIO_COLUMNS
+from tests.small_rows import CONTACT_COLUMNS, PORTFOLIO_COLUMNS, contacts_df
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +58,9 @@ def test_detail_json_and_approximations(spark, folder):
 def test_edge_values(spark, rule, values):
     rows = spark.createDataFrame([(v,) for v in values], "raw string")
     assert {r.raw: float(r.got) for r in rows.select("raw", rule("raw").alias("got")).collect()} == values
+
+
+def test_each_contact_line_is_coded_once(spark):
+    """The status of a digital line depends on its code, which must not be looked up again for that."""
+    plan = cleaning.clean_contacts(contacts_df(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("element_at(") == 1

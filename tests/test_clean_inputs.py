@@ -5,6 +5,7 @@ import json
 import pytest
 
 from reachlens.functions import numbers
+from reachlens.functions.dates import parse_contact_date
 from reachlens.operators import cleaning
 from reachlens.plans import publish, report
 from reachlens.sources import catalog, tables
@@ -64,3 +65,14 @@ def test_each_contact_line_is_coded_once(spark):
     """The status of a digital line depends on its code, which must not be looked up again for that."""
     plan = cleaning.clean_contacts(contacts_df(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("element_at(") == 1
+
+
+def test_contact_dates_do_not_depend_on_the_time_parser_policy(spark):
+    texts = ["01/02/99", "1/2/2026", "2026-2-1", "31/02/2026", "01/02/2026 10:00"]
+    before = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    try:
+        dates = spark.createDataFrame([(t,) for t in texts], "text string").select(parse_contact_date("text").cast("string").alias("day")).collect()
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", before)
+    assert [r["day"] for r in dates] == ["2099-02-01", "2026-02-01", "2026-02-01", None, None]

@@ -352,10 +352,11 @@ def import_source_folders(spark: SparkSession, root: str, report_dir: str | None
 
     Files without a required column are written to ``report_dir``/rejected_files with what they lack, and months without a usable
     file of either kind to ``report_dir``/incomplete_months; these months give no rows. An earlier run's report is never
-    overwritten: each run needs a new ``report_dir``.
+    overwritten: each run needs a new ``report_dir``. The files' records are written once under the checkpoint folder, since headers,
+    reports and rows are all taken from them.
     """
     report_dir = report_dir or new_work_dir(spark, "import-report")
-    lines = delivered_csv.read_source_folders(spark, root)
+    lines = materialize(delivered_csv.read_source_folders(spark, root), "delivered-records")
     portfolio, contacts = (delivered_csv.conform_files(lines, kind) for kind in ("portfolio", "contacts"))
     delivered_csv.write_rejected_files([portfolio, contacts], f"{report_dir}/rejected_files")
     usable = delivered_csv.delivery_report(lines).where("accepted").groupBy("month_id").agg(F.count_distinct("kind").alias("kinds"))

@@ -63,7 +63,7 @@ def scratch(spark: SparkSession) -> Iterator[None]:
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    Used for small intermediates that one job refers to many times: the plan
+    Used for intermediates that one job refers to many times: the plan
     runs once, later references read the files, and the lineage is cut, so a
     lost executor re-reads files instead of recomputing from the raw scan.
     """

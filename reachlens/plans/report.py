Find the headers of delivered files once in import_source_folders

Symptom: import_source_folders scanned all delivered records again for each lookup of headers, file names and columns.
Evidence: Over 200,000 lines it still read 4.3 million rows after the files themselves were parsed once.
Fix: The header lines are written once as a small table, and the column positions, rejected files and months are found in it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2033 -> 510 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 0.62 GB, longest task 39 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9257 -> 1088 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 20.21 -> 3.67 GB, longest task 155 -> 34 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 2024 -> 513 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 0.62 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -357,13 +357,14 @@ def import_source_folders(spark: SparkSession, root: str, report_dir: str | None
     """
     report_dir = report_dir or new_work_dir(spark, "import-report")
     lines = materialize(delivered_csv.read_source_folders(spark, root), "delivered-records")
-    portfolio, contacts = (delivered_csv.conform_files(lines, kind) for kind in ("portfolio", "contacts"))
+    heads = delivered_csv.file_heads(lines)
+    portfolio, contacts = (delivered_csv.conform_files(lines, kind, heads) for kind in ("portfolio", "contacts"))
     delivered_csv.write_rejected_files([portfolio, contacts], f"{report_dir}/rejected_files")
-    usable = delivered_csv.delivery_report(lines).where("accepted").groupBy("month_id").agg(F.count_distinct("kind").alias("kinds"))
-    months = materialize(delivered_csv.delivered_files(lines).select("month_id").distinct().join(usable, "month_id", "left"), "months")
+    usable = delivered_csv.delivery_report(lines, heads).where("accepted").groupBy("month_id").agg(F.count_distinct("kind").alias("kinds"))
+    months = materialize(delivered_csv.delivered_files(heads).select("month_id").distinct().join(usable, "month_id", "left"), "months")
     months.where("kinds IS NULL OR kinds < 2").select("month_id").write.parquet(f"{report_dir}/incomplete_months")
     complete = F.broadcast(months.where("kinds = 2").select("month_id"))
-    files = delivered_csv.delivered_files(lines, "portfolio").select("file_id", "file_path")
+    files = delivered_csv.delivered_files(heads, "portfolio").select("file_id", "file_path")
     accounts = cleaning.clean_portfolio(portfolio.rows.join(complete, "month_id", "left_semi"), keep=("file_id",)).join(checked_broadcast(files), "file_id")
     return facts_ops.account_facts(accounts, cleaning.clean_contacts(contacts.rows), keep=("file_path",))
 

@@ -66,3 +66,9 @@ def assert_same_rows(spark_df, con, sql):
         raise AssertionError(
             f"{len(got_s)} spark rows vs {len(want_s)} duckdb rows; columns {cols}\n"
             f"only in spark: {only_spark}\nonly in duckdb: {only_duck}")
+
+
+def reads(df, column):
+    """How many inputs of a plan hold ``column``."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(f"{column}#" in leaves.apply(i).output().toString() for i in range(leaves.size()))

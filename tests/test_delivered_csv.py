@@ -8,6 +8,7 @@ import pytest
 from reachlens import config
 from reachlens.sources import delivered_csv
 from reachlens.sources.tables import read_csv_lines
+from tests.compare import reads
 
 
 def _fold(h: str) -> str:
@@ -74,3 +75,22 @@ def test_fold_examples(spark):
     from reachlens import functions as R
     got = [r[0] for r in df.select(R.fold_header("h")).collect()]
     assert got == ["cpf_cnpj", "acao", "saldo_contabil", "acões", "dias"]
+
+
+def test_headers_are_looked_up_once(spark, sf0001):
+    lines = read_csv_lines(spark, sf0001)
+    result = delivered_csv.conform_files(lines, "portfolio")
+    assert (reads(result.rows, "line_id"), reads(result.rejected_files, "line_id")) == (1, 0)
+    assert reads(delivered_csv.delivery_report(lines), "line_id") == 2  # for the data lines, and for headers that no column takes
+
+
+def test_repeated_missing_and_empty_lines(spark):
+    """Lines that come twice count twice; a header without text, or none at all, names no column. The lines are made up."""
+    rows = 2 * [(1, "source/2026-07/Carteira.csv", 1, "Nome,CPF,x"), (1, "source/2026-07/Carteira.csv", 2, "Ana,101,y")] + [
+        (1, "source/2026-07/Carteira.csv", 3, ""), (1, "source/2026-07/Carteira.csv", 4, None), (2, "source/2026-07/b/Carteira.csv", 1, None), (3, "source/2026-07/c/Carteira.csv", 2, "Bia,202")]
+    lines = spark.createDataFrame(rows, "file_id long, file_path string, line_no int, line string")
+    result = delivered_csv.conform_files(lines, "portfolio")
+    assert [(r.file_id, r.tax_id, r.name, r.agency) for r in result.rows.collect()] == 2 * [(1, "101", "Ana", None)]
+    assert sorted((r.file_id, r.missing_columns) for r in result.rejected_files.collect()) == [(2, ["name", "tax_id"]), (3, ["name", "tax_id"])]
+    report = sorted((r.file_id, r.accepted, r.ignored_headers, r.data_lines) for r in delivered_csv.delivery_report(lines).collect())
+    assert report == [(1, True, "x,x", 2), (2, False, "", 0), (3, False, "", 1)]

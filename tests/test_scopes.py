@@ -5,6 +5,7 @@ import pytest
 from reachlens.operators import cleaning, metrics
 from reachlens.operators.scopes import report_scopes, roll_up_to_scopes
 from reachlens.session import materialize
+from tests.compare import reads
 from tests.small_rows import contacts_df, portfolio_df
 
 
@@ -14,12 +15,6 @@ def log_and_scopes(spark):
     return materialize(cleaning.clean_contacts(contacts_df(spark)), "log"), scopes
 
 
-def _reads(df, column):
-    """How many inputs of the plan hold ``column``."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(f"{column}#" in leaves.apply(i).output().toString() for i in range(leaves.size()))
-
-
 def test_rows_without_agency_scope_count_in_the_whole_month_only(spark):
     scopes = spark.createDataFrame([("2026-05", "all", None, True), ("2026-05", "0", "Alfa", False), ("2026-05", "1", "Beta", False), ("2026-06", "all", None, True)],
                                    "month_id string, scope string, agency string, is_all boolean")
@@ -31,7 +26,7 @@ def test_rows_without_agency_scope_count_in_the_whole_month_only(spark):
 
 
 def test_daily_volume_reads_the_log_once(log_and_scopes):
-    assert _reads(metrics.daily_volume(*log_and_scopes), "contact_date") == 1
+    assert reads(metrics.daily_volume(*log_and_scopes), "contact_date") == 1
 
 
 def test_phone_reasons_read_the_log_once(log_and_scopes, monkeypatch):
@@ -39,4 +34,4 @@ def test_phone_reasons_read_the_log_once(log_and_scopes, monkeypatch):
     monkeypatch.setattr(metrics, "materialize", lambda df, purpose: computed.append(df) or write(df, purpose))
     monkeypatch.setattr(metrics, "ranked", lambda df, *order: computed.append(df) or rank(df, *order))
     assert metrics.phone_reasons(*log_and_scopes).count() > 0
-    assert sum(_reads(df, "is_phone") for df in computed) == 1
+    assert sum(reads(df, "is_phone") for df in computed) == 1

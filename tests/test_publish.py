@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachlens.plans import publish, report
+from tests.compare import reads
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +111,19 @@ def test_only_reported_contact_columns_are_staged(spark, smallest, monkeypatch):
     monkeypatch.setattr(publish.facts_ops, "account_facts", lambda portfolio, contacts: staged.append(contacts.columns) or facts(portfolio, contacts))
     publish.register_month(spark, smallest)
     assert staged == [list(publish.REPORTED_CONTACT_COLUMNS)]
+
+
+def test_line_counts_prefer_the_tables_and_read_each_once(spark, tmp_path):
+    """July has lines in tables and files, August takes its portfolio from a file, September has a contact file only, October a header only. All are made up."""
+    def write(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    write("portfolio_rows", [("2026-07", "1"), ("2026-07", "1")], "month_id string, balance string")
+    write("contact_rows", [("2026-07", "1"), ("2026-08", None)], "month_id string, reason string")
+    files = {"2026-07/Carteira.csv": ["CPF", "1", "2", "3"], "2026-08/Carteira.csv": ["CPF", "1", ""], "2026-09/Acionamentos.csv": ["CPF", "1"], "2026-10/Carteira.csv": ["CPF"], "2026-11/notes.csv": ["a", "b"]}
+    write("csv_lines", [(i, f"source/{path}", n, line) for i, (path, lines) in enumerate(files.items()) for n, line in enumerate(lines, 1)], "file_id long, file_path string, line_no int, line string")
+    counts = publish.input_line_counts(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in counts.collect()) == [("2026-07", 2, 1), ("2026-08", 1, 1), ("2026-09", 0, 1)]
+    assert [tuple(r) for r in publish.input_line_counts(spark, str(tmp_path), months=["2026-08"]).collect()] == [("2026-08", 1, 1)]
+    assert sorted(tuple(r) for r in publish.input_line_counts(spark, str(tmp_path), use_delivered_files=False).collect()) == [("2026-07", 2, 1), ("2026-08", 0, 1)]
+    assert (reads(counts, "balance"), reads(counts, "reason"), reads(counts, "line_no")) == (1, 1, 2)
